@@ -49,6 +49,30 @@ FEATURIZED_TYPE = StructType(
     ]
 )
 
+SUMMARY_TYPE = StructType(
+    [
+        StructField("status", StringType()),
+        StructField("height", IntegerType()),
+        StructField("width", IntegerType()),
+        StructField("channels", IntegerType()),
+        StructField("digest", BinaryType()),
+        StructField("sum_r", LongType()),
+        StructField("sum_g", LongType()),
+        StructField("sum_b", LongType()),
+        StructField("luma_hist", ArrayType(LongType())),
+    ]
+)
+
+GRAY_TYPE = StructType(
+    [
+        StructField("status", StringType()),
+        StructField("height", IntegerType()),
+        StructField("width", IntegerType()),
+        StructField("channels", IntegerType()),
+        StructField("gray", BinaryType()),
+    ]
+)
+
 CHECKSUM_TYPE = StructType([StructField("sum_luma", LongType()), StructField("checksum", LongType())])
 
 
@@ -95,6 +119,16 @@ def _decode_udf(blobs: pa.Array) -> pa.Array:
     return kernels.decode_struct(blobs)
 
 
+@arrow_udf(SUMMARY_TYPE)
+def _summary_udf(blobs: pa.Array) -> pa.Array:
+    return kernels.decode_summary(blobs)
+
+
+@arrow_udf(GRAY_TYPE)
+def _decode_gray_udf(blobs: pa.Array) -> pa.Array:
+    return kernels.decode_gray(blobs)
+
+
 @arrow_udf(BinaryType())
 def _gray_udf(channels: pa.Array, data: pa.Array) -> pa.Array:
     return kernels.gray_of_images(channels, data)
@@ -170,6 +204,16 @@ def decode_png(image_data) -> Column:
     return _decode_udf(_col(image_data))
 
 
+def decode_summary(image_data) -> Column:
+    """struct<status, height, width, channels, digest, sum_r, sum_g, sum_b, luma_hist>."""
+    return _summary_udf(_col(image_data))
+
+
+def decode_gray(image_data) -> Column:
+    """struct<status, height, width, channels, gray>: PNG bytes straight to luma bytes."""
+    return _decode_gray_udf(_col(image_data))
+
+
 def to_grayscale(channels, data) -> Column:
     """Luma bytes of a decoded image; 1-channel images pass through."""
     return _gray_udf(_col(channels), _col(data))
@@ -193,3 +237,17 @@ def featurize_png(image_data, mode: str = "gray", height: int = HEIGHT, width: i
 def scale_pixels(data) -> Column:
     """array<double> of each byte / 255.0 (divided in double precision)."""
     return _scale_udf(_col(data))
+
+
+@lru_cache(maxsize=None)
+def _features_only_udf(mode: str, height: int, width: int):
+    @arrow_udf(ArrayType(DoubleType()))
+    def features(blobs: pa.Array) -> pa.Array:
+        return kernels.featurize_png(blobs, mode, height, width, with_png=False).field("features")
+
+    return features
+
+
+def png_features(image_data, mode: str = "gray", height: int = HEIGHT, width: int = WIDTH) -> Column:
+    """array<double> model features of PNG bytes; null when the image does not qualify."""
+    return _features_only_udf(mode, height, width)(_col(image_data))

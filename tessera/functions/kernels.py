@@ -166,7 +166,7 @@ def gray_of_images(channels: pa.Array, data: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-def featurize_png(blobs: pa.Array, mode: str, height: int, width: int) -> pa.Array:
+def featurize_png(blobs: pa.Array, mode: str, height: int, width: int, with_png: bool = True) -> pa.Array:
     """Decode, check the shape and featurize PNG bytes in one pass.
 
     ``mode`` is ``gray`` (luma, 1 value per pixel, plus a gray PNG) or ``rgb``
@@ -197,7 +197,8 @@ def featurize_png(blobs: pa.Array, mode: str, height: int, width: int) -> pa.Arr
         else:
             lum = _gray_of_decoded(data[i], cs[i])
             rows.append(lum)
-            grays[i] = png.encode(lum.tobytes(), height, width, 1)
+            if with_png:
+                grays[i] = png.encode(lum.tobytes(), height, width, 1)
         keep[i] = True
     matrix = np.stack(rows) if rows else np.zeros((0, size), dtype=np.uint8)
     feats = doubles_from_matrix(matrix, keep)
@@ -232,3 +233,64 @@ def encode_images(data: pa.Array, height: pa.Array, width: pa.Array, channels: p
     for d, h, w, c in zip(data.to_pylist(), height.to_pylist(), width.to_pylist(), channels.to_pylist()):
         out.append(None if d is None or h is None or w is None or c is None else png.encode(d, h, w, c))
     return pa.array(out, pa.binary())
+
+
+def decode_summary(blobs: pa.Array) -> pa.Array:
+    """Per-image facts that reports aggregate, without returning the pixels.
+
+    struct<status, height, width, channels, digest, sum_r, sum_g, sum_b,
+    luma_hist>: ``digest`` is SHA-256 over (height, width, channels, pixels),
+    so equal digests mean equal decoded content; channel sums are for RGB
+    images only; ``luma_hist`` counts the 256 luma values of the image (gray
+    images use their own values).
+    """
+    import hashlib
+    import struct as _struct
+
+    status, hs, ws, cs, data = png.decode_many(blobs.to_pylist())
+    n = len(status)
+    digests = [None] * n
+    sums = [[None] * n for _ in range(3)]
+    hists = [None] * n
+    for i in range(n):
+        if status[i] != "ok":
+            continue
+        digests[i] = hashlib.sha256(_struct.pack(">III", hs[i], ws[i], cs[i]) + data[i]).digest()
+        px = np.frombuffer(data[i], dtype=np.uint8)
+        if cs[i] == 3:
+            rgb = px.reshape(-1, 3).astype(np.int64)
+            for k in range(3):
+                sums[k][i] = int(rgb[:, k].sum())
+        hists[i] = np.bincount(_gray_of_decoded(data[i], cs[i]), minlength=256).astype(np.int64)
+    hist_valid = np.array([h is not None for h in hists], dtype=bool)
+    hist_matrix = np.stack([h for h in hists if h is not None]) if hist_valid.any() else np.zeros((0, 256), np.int64)
+    lengths = np.where(hist_valid, 256, 0)
+    offsets = np.zeros(n + 1, dtype=np.int32)
+    np.cumsum(lengths, out=offsets[1:])
+    hist_arr = pa.ListArray.from_arrays(
+        pa.array(offsets, pa.int32()), pa.array(hist_matrix.reshape(-1), pa.int64()), mask=None if hist_valid.all() else pa.array(~hist_valid)
+    )
+    return pa.StructArray.from_arrays(
+        [
+            pa.array(status, pa.string()),
+            pa.array(hs, pa.int32()),
+            pa.array(ws, pa.int32()),
+            pa.array(cs, pa.int32()),
+            pa.array(digests, pa.binary()),
+            pa.array(sums[0], pa.int64()),
+            pa.array(sums[1], pa.int64()),
+            pa.array(sums[2], pa.int64()),
+            hist_arr,
+        ],
+        names=["status", "height", "width", "channels", "digest", "sum_r", "sum_g", "sum_b", "luma_hist"],
+    )
+
+
+def decode_gray(blobs: pa.Array) -> pa.Array:
+    """struct<status, height, width, channels, gray>: decode and reduce to luma in one pass."""
+    status, hs, ws, cs, data = png.decode_many(blobs.to_pylist())
+    grays = [None if d is None else _gray_of_decoded(d, c).tobytes() for d, c in zip(data, cs)]
+    return pa.StructArray.from_arrays(
+        [pa.array(status, pa.string()), pa.array(hs, pa.int32()), pa.array(ws, pa.int32()), pa.array(cs, pa.int32()), pa.array(grays, pa.binary())],
+        names=["status", "height", "width", "channels", "gray"],
+    )
