@@ -63,8 +63,9 @@ def labelled(df: DataFrame, label: str = "label") -> DataFrame:
 
 
 def with_vectors(df: DataFrame, array_col: str = "features", vector_col: str = "features") -> DataFrame:
-    """Replace an array<double> feature column by an ML vector column."""
-    return df.withColumn(vector_col, array_to_vector(F.col(array_col)))
+    """Replace an array<double> feature column by an ML vector column (null stays null)."""
+    arr = F.col(array_col)
+    return df.withColumn(vector_col, F.when(arr.isNotNull(), array_to_vector(arr)))
 
 
 class PngFeaturizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -88,4 +89,4 @@ class PngFeaturizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadabl
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         feats = fx.png_features(self.getInputCol(), self.getMode())
-        return dataset.withColumn(self.getOutputCol(), array_to_vector(feats))
+        return dataset.withColumn(self.getOutputCol(), F.when(feats.isNotNull(), array_to_vector(feats)))

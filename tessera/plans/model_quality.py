@@ -338,3 +338,48 @@ def label_counts_by_source(spark: SparkSession, tables: str) -> DataFrame:
     """Uploaded images per folder and label (null label is its own group)."""
     uploads = read_table(spark, tables, "png_images").select("image_id", "source", "label").dropDuplicates(["image_id"])
     return uploads.groupBy("source", "label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _settings_text():
+    parts = [
+        F.when(F.col("num_trees").isNotNull(), F.format_string("%d trees", "num_trees")),
+        F.when(F.col("max_depth").isNotNull(), F.format_string("depth %d", "max_depth")),
+        F.when(F.col("max_iter").isNotNull(), F.format_string("%d iterations", "max_iter")),
+        F.when(F.col("reg_param").isNotNull(), F.format_string("reg %s", F.col("reg_param").cast("string"))),
+    ]
+    return F.concat_ws(", ", *parts)
+
+
+def tuning_report(spark: SparkSession, tables: str) -> DataFrame:
+    """A brief report on which settings and model families improve accuracy.
+
+    One row per recorded run with current scorings: its family, features and
+    settings, accuracy, the change against the baseline (the earliest gray
+    random forest with 10 trees and depth 5), and a one-line finding.  Rows
+    come ranked best first.  The ranking windows hold one row per run.
+    """
+    acc = metrics.accuracy(_current(spark, tables), ["run_id"])
+    runs = read_table(spark, tables, "model_runs").select(
+        "run_id", normalised_family().alias("family"), F.lower(F.trim("features")).alias("features"),
+        "num_trees", "max_depth", "max_iter", "reg_param", "created_at", "note",
+    )
+    rows = acc.join(runs, "run_id")
+    is_base = (F.col("family") == "random_forest") & (F.col("features") == "gray") & (F.col("num_trees") == 10) & (F.col("max_depth") == 5)
+    everyone = Window.partitionBy()
+    base = F.min_by(F.when(is_base, F.col("accuracy")), F.when(is_base, F.struct("created_at", "run_id"))).over(everyone)
+    rows = rows.withColumn("baseline_accuracy", base).withColumn("delta", F.col("accuracy") - F.col("baseline_accuracy"))
+    verdict = (
+        F.when(F.col("delta").isNull(), "no baseline to compare")
+        .when(F.abs(F.col("delta")) < 0.01, "about the same as the baseline")
+        .when(F.col("delta") > 0, F.format_string("better than the baseline by %.3f", "delta"))
+        .otherwise(F.format_string("worse than the baseline by %.3f", F.abs("delta")))
+    )
+    finding = F.format_string(
+        "%s on %s features (%s): accuracy %.3f over %d scorings, %s",
+        "family", "features", _settings_text(), "accuracy", "n", verdict,
+    )
+    ranked = rows.withColumn("rank", F.rank().over(Window.orderBy(F.col("accuracy").desc())).cast("int"))
+    return ranked.select(
+        "rank", "run_id", "family", "features", _settings_text().alias("settings"), "n", "accuracy",
+        "baseline_accuracy", "delta", finding.alias("finding"),
+    )
