@@ -33,8 +33,8 @@ cur AS (SELECT * FROM latest WHERE label IS NOT NULL AND prediction IS NOT NULL)
 """
 
 
-def _current(spark: SparkSession, tables: str) -> DataFrame:
-    return current_scorings(read_table(spark, tables, "predictions"))
+def _current(spark: SparkSession, tables: str, with_probability: bool = False) -> DataFrame:
+    return current_scorings(read_table(spark, tables, "predictions"), with_probability)
 
 
 ACCURACY_BY_RUN_SQL = _CURRENT_SQL + """
@@ -144,7 +144,7 @@ GROUP BY run_id
 
 def log_loss_by_run(spark: SparkSession, tables: str) -> DataFrame:
     """Mean negative log-probability of the true class, per run."""
-    return metrics.log_loss(_current(spark, tables))
+    return metrics.log_loss(_current(spark, tables, with_probability=True))
 
 
 TOP3_ACCURACY_BY_RUN_SQL = _CURRENT_SQL + """,
@@ -165,7 +165,7 @@ FROM hits GROUP BY run_id
 
 def top3_accuracy_by_run(spark: SparkSession, tables: str) -> DataFrame:
     """Share of scorings whose label is among the three most probable classes, per run."""
-    return metrics.top_k_accuracy(_current(spark, tables), 3)
+    return metrics.top_k_accuracy(_current(spark, tables, with_probability=True), 3)
 
 
 MOST_CONFUSED_PAIRS_SQL = _CURRENT_SQL + """,
@@ -197,7 +197,7 @@ FROM rows GROUP BY 1, 2
 
 def confidence_calibration(spark: SparkSession, tables: str) -> DataFrame:
     """Stated confidence against observed accuracy in ten bins, per run."""
-    return metrics.calibration(_current(spark, tables), 10)
+    return metrics.calibration(_current(spark, tables, with_probability=True), 10)
 
 
 LATEST_PREDICTIONS_SQL = """
@@ -219,7 +219,7 @@ FROM ranked WHERE pos = 1
 
 def latest_predictions_table(predictions: DataFrame) -> DataFrame:
     """Current prediction per (run, image) with the number of distinct scorings."""
-    return latest_scorings(predictions, with_counts=True).select(
+    return latest_scorings(predictions, with_counts=True, columns=["label", "prediction"]).select(
         "run_id", "image_id", "prediction_id", "label", "prediction", "scored_at", "n_scorings"
     )
 
@@ -262,7 +262,7 @@ def run_pair_agreement(spark: SparkSession, tables: str) -> DataFrame:
     once per pair of runs that scored it, so the join emits at most
     R*(R-1)/2 rows per image for R runs, independent of the table's size.
     """
-    latest = latest_scorings(read_table(spark, tables, "predictions")).where(F.col("prediction").isNotNull())
+    latest = latest_scorings(read_table(spark, tables, "predictions"), columns=["prediction"]).where(F.col("prediction").isNotNull())
     slim = latest.select("run_id", "image_id", "prediction")
     a = slim.select(F.col("run_id").alias("run_a"), "image_id", F.col("prediction").alias("pred_a"))
     b = slim.select(F.col("run_id").alias("run_b"), "image_id", F.col("prediction").alias("pred_b"))

@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 SCORING_COLUMNS = ["prediction_id", "label", "prediction", "probability", "scored_at"]
 
 
-def latest_scorings(predictions: DataFrame, with_counts: bool = False) -> DataFrame:
+def latest_scorings(predictions: DataFrame, with_counts: bool = False, columns: list[str] | None = None) -> DataFrame:
     """One row per (run_id, image_id): its newest scoring, nulls kept as stored.
 
-    With ``with_counts``, adds n_scorings, the number of distinct prediction_id
-    values seen for the pair.
+    ``columns`` limits the carried scoring columns (the default carries all),
+    so reports that do not need ``probability`` never read or shuffle it.
+    With ``with_counts``, adds n_scorings, the number of distinct
+    prediction_id values seen for the pair.
     """
-    cols = [c for c in SCORING_COLUMNS if c in predictions.columns]
+    wanted = SCORING_COLUMNS if columns is None else ["prediction_id", "scored_at", *columns]
+    cols = [c for c in SCORING_COLUMNS if c in predictions.columns and c in wanted]
     ordered = ["scored_at", "prediction_id"] + [c for c in cols if c not in ("scored_at", "prediction_id")]
     aggs = [F.max(F.struct(*ordered)).alias("latest")]
     if with_counts:
@@ -36,9 +39,11 @@ def latest_scorings(predictions: DataFrame, with_counts: bool = False) -> DataFr
     return out
 
 
-def current_scorings(predictions: DataFrame) -> DataFrame:
+def current_scorings(predictions: DataFrame, with_probability: bool = True) -> DataFrame:
     """Latest scoring per (run_id, image_id), dropping rows with null label or prediction."""
-    return latest_scorings(predictions).where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
+    columns = None if with_probability else ["label", "prediction"]
+    latest = latest_scorings(predictions, columns=columns)
+    return latest.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
 
 
 def is_correct(label="label", prediction="prediction"):
