@@ -35,7 +35,7 @@ def prepare(df: DataFrame, features: str = "features", label: str = "label") ->
 
 
 def random_forest(num_trees: int = 10, max_depth: int = 5, seed: int = 42, max_bins: int = 32) -> RandomForestClassifier:
-    """The reference forest: Gini, bootstrap, sqrt(features) tried per split."""
+    """The standard forest: Gini, bootstrap, sqrt(features) tried per split, 32 bins."""
     return RandomForestClassifier(
         featuresCol=FEATURES,
         labelCol=LABEL,

@@ -1,4 +1,4 @@
-"""Training jobs: the reference forest job and its variants, model comparison,
+"""Training jobs: the standard forest job and its variants, model comparison,
 cross-validation, learning curves, other model families, importances and
 scoring of unlabelled uploads with a saved featurizing pipeline.
 
@@ -45,12 +45,12 @@ def forest_accuracy_from_batches(spark: SparkSession, tables: str, mode: str) ->
 
 
 def gray_forest_accuracy(spark: SparkSession, tables: str) -> DataFrame:
-    """The whole reference job: batch files to gray features, 80/20 split, 10-tree forest, accuracy."""
+    """The standard job end to end: batch files to gray features, 80/20 split, 10-tree forest, accuracy."""
     return forest_accuracy_from_batches(spark, tables, "gray")
 
 
 def rgb_forest_accuracy(spark: SparkSession, tables: str) -> DataFrame:
-    """The reference job with 3,072 interleaved colour features instead of gray."""
+    """The standard job with 3,072 interleaved colour features instead of gray."""
     return forest_accuracy_from_batches(spark, tables, "rgb")
 
 
@@ -60,7 +60,7 @@ def _keyed_gray(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def gray_forest_accuracy_pngs(spark: SparkSession, tables: str) -> DataFrame:
-    """The reference job from PNG uploads: gray features, keyed 80/20 split, 10-tree forest."""
+    """The standard job from PNG uploads: gray features, keyed 80/20 split, 10-tree forest."""
     data = _keyed_gray(spark, tables)
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     return ml.fit_and_evaluate(ml.random_forest(10, 5, 42), train, test)
@@ -171,7 +171,7 @@ def cross_validate_forest(spark: SparkSession, tables: str, folds: int = 3) -> D
 
 
 def learning_curve_forest(spark: SparkSession, tables: str, fractions=(0.1, 0.2, 0.4, 0.8)) -> DataFrame:
-    """Held-out accuracy of the reference forest for nested training sets of growing size."""
+    """Held-out accuracy of the standard forest for nested training sets of growing size."""
     path = work_dir(spark, "learning_curve")
     _keyed_gray(spark, tables).write.mode("overwrite").parquet(path)
     data = spark.read.parquet(path)
@@ -205,7 +205,7 @@ def train_gbt_one_vs_rest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, tables: str, top: int = 20) -> DataFrame:
-    """The pixel positions that matter most to the reference gray forest."""
+    """The pixel positions that matter most to the standard gray forest."""
     data = _keyed_gray(spark, tables)
     model = ml.random_forest(10, 5, 42).fit(data.where(F.col("split") == "train"))
     weights = model.featureImportances.toArray()

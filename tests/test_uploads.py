@@ -121,7 +121,7 @@ def test_encode_round_trip_gray_and_rgb():
         assert (st[0], h[0], w[0], cc[0], d[0]) == ("ok", 7, 9, c, px)
 
 
-def test_luma_reference_values(spark):
+def test_luma_known_values(spark):
     from tessera.functions import kernels
 
     # (R, G, B) -> L for the fixed-point weights
