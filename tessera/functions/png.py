@@ -64,8 +64,8 @@ def _parse(blob: bytes):
             pos = data_end + 4
             break
         pos = data_end + 4
-    if header is None or not seen_iend or pos != end:
-        raise _Corrupt("missing IHDR or IEND, or bytes after IEND")
+    if header is None or not seen_iend:
+        raise _Corrupt("missing IHDR or IEND")
     width, height, depth, colour, compression, filter_method, interlace = header
     if width == 0 or height == 0 or compression != 0 or filter_method != 0 or interlace > 1:
         raise _Corrupt("header fields")

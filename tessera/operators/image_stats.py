@@ -3,7 +3,7 @@
 Summaries (see ``tessera.functions.images.decode_summary``) carry per-image
 channel sums and a 256-bin luma histogram, so class-level means, histograms
 and quantiles are aggregations of small rows: nothing explodes pixels, and
-the histogram bins combine map-side before the shuffle.
+histogram bins combine map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -26,7 +26,13 @@ def channel_means(summaries: DataFrame, label: str = "label") -> DataFrame:
 
 
 def luma_histogram(summaries: DataFrame, label: str = "label") -> DataFrame:
-    """Pixels per (label, luma value) for values that occur."""
+    """Pixels per (label, luma value) for values that occur.
+
+    Each image's 256-bin histogram is exploded into (value, count) rows
+    inside the same code-generated stage as the partial aggregation, so the
+    rows are combined map-side into at most (labels x 256) entries per task
+    and never shuffled one by one.  Counts are summed as exact integers.
+    """
     bins = summaries.select(label, F.posexplode("luma_hist").alias("value", "count")).where(F.col("count") > 0)
     return bins.groupBy(label, F.col("value").cast("int").alias("value")).agg(F.sum("count").alias("n_pixels"))
 

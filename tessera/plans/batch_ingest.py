@@ -142,3 +142,15 @@ def union_image_sources(spark: SparkSession, tables: str) -> DataFrame:
         F.lit("delivery").alias("origin"), "source", "batch_id", "row_index", "label", "planar"
     )
     return union_all([files, landed])
+
+
+def batch_label_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Images per label in each valid batch file, with the label's share of its file.
+
+    Shows whether batches are balanced before they are pooled for training.
+    The share window spans one file's label counts (one row per label).
+    """
+    from pyspark.sql import Window
+
+    counts = batch_rows(spark, tables).groupBy("source", "label").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("source")))

@@ -75,3 +75,12 @@ def gray_feature_stats(spark: SparkSession, tables: str) -> DataFrame:
     table = ft.labelled(build_gray_feature_table(spark, tables))
     train = keyed_split(table).where(F.col("split") == "train")
     return feature_stats(train)
+
+
+def rgb_feature_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean, spread and range of each of the 3,072 colour features over the keyed training set."""
+    from tessera.plans.uploads import build_rgb_feature_table
+
+    table = ft.labelled(build_rgb_feature_table(spark, tables))
+    train = keyed_split(table).where(F.col("split") == "train")
+    return feature_stats(train, 3072)

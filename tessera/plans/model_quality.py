@@ -383,3 +383,56 @@ def tuning_report(spark: SparkSession, tables: str) -> DataFrame:
         "rank", "run_id", "family", "features", _settings_text().alias("settings"), "n", "accuracy",
         "baseline_accuracy", "delta", finding.alias("finding"),
     )
+
+
+SCORE_DRIFT_BY_SOURCE_SQL = """
+WITH uniq AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY prediction_id) AS copy_no FROM predictions
+    ) WHERE copy_no = 1
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY run_id, image_id ORDER BY scored_at DESC, prediction_id DESC) AS pos
+    FROM uniq
+),
+latest AS (SELECT run_id, image_id, CAST(prediction AS BIGINT) AS class FROM ranked WHERE pos = 1 AND prediction IS NOT NULL),
+img AS (SELECT DISTINCT image_id, source FROM png_images),
+j AS (SELECT l.run_id, i.source, l.class FROM latest l JOIN img i ON i.image_id = l.image_id),
+cell AS (SELECT run_id, source, class, count(*) AS n FROM j GROUP BY 1, 2, 3),
+src AS (SELECT run_id, source, count(*) AS n_source FROM j GROUP BY 1, 2),
+runc AS (SELECT run_id, class, count(*) AS n_class FROM j GROUP BY 1, 2),
+run AS (SELECT run_id, count(*) AS n_run FROM j GROUP BY 1)
+SELECT c.run_id, c.source, c.class, c.n, s.n_source,
+       c.n / s.n_source AS share, r2.n_class / r.n_run AS run_share,
+       c.n / s.n_source - r2.n_class / r.n_run AS drift
+FROM cell c
+JOIN src s ON s.run_id = c.run_id AND s.source = c.source
+JOIN runc r2 ON r2.run_id = c.run_id AND r2.class = c.class
+JOIN run r ON r.run_id = c.run_id
+"""
+
+
+def score_drift_by_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run and upload folder, how the share of each predicted class departs from the run's overall share.
+
+    Folders whose inputs differ from what a model saw in training show up as
+    large positive or negative drift.  Uses each (run, image)'s newest
+    scoring with a prediction; labels are not needed.  The windows span one
+    run's (or one run and folder's) class counts.
+    """
+    latest = latest_scorings(read_table(spark, tables, "predictions"), columns=["prediction"]).where(F.col("prediction").isNotNull())
+    uploads = read_table(spark, tables, "png_images").select("image_id", "source").dropDuplicates(["image_id"])
+    joined = latest.join(uploads, "image_id").select("run_id", "source", F.col("prediction").cast("long").alias("class"))
+    cells = joined.groupBy("run_id", "source", "class").agg(F.count(F.lit(1)).alias("n"))
+    per_source = Window.partitionBy("run_id", "source")
+    per_run_class = Window.partitionBy("run_id", "class")
+    per_run = Window.partitionBy("run_id")
+    out = (
+        cells.withColumn("n_source", F.sum("n").over(per_source))
+        .withColumn("share", F.col("n") / F.col("n_source"))
+        .withColumn("run_share", F.sum("n").over(per_run_class) / F.sum("n").over(per_run))
+    )
+    return out.withColumn("drift", F.col("share") - F.col("run_share")).select(
+        "run_id", "source", "class", "n", "n_source", "share", "run_share", "drift"
+    )

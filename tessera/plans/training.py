@@ -108,37 +108,34 @@ def saved_model_path(spark: SparkSession, tables: str) -> str:
 def compare_model_settings(spark: SparkSession, tables: str) -> DataFrame:
     """Fit and test every setting in model_runs; runs sharing (features, fraction, seed) share one split.
 
-    Each distinct split is materialized once and reused by all runs that
-    share it; the list of runs is small and bounded by the settings table.
+    A split is a pure function of (image_id, seed, fraction), defined once
+    per distinct key and handed to every run that shares it, so those runs
+    see exactly the same rows whatever the layout.  The list of runs is
+    small and bounded by the settings table.
     """
     runs = read_table(spark, tables, "model_runs").withColumn("family_norm", normalised_family()).collect()
     tables_by_kind = {}
     splits = {}
     results = []
-    try:
-        for run in sorted(runs, key=lambda r: r.run_id):
-            kind = run.features.strip().lower()
-            if kind not in tables_by_kind:
-                table = uploads.build_gray_feature_table(spark, tables) if kind == "gray" else uploads.build_rgb_feature_table(spark, tables)
-                tables_by_kind[kind] = ml.prepare(ft.labelled(table))
-            seed = 42 if run.split_seed is None else int(run.split_seed)
-            key = (kind, float(run.train_fraction), seed)
-            if key not in splits:
-                u = uniform(seed, F.lit("split"), F.col("image_id"))
-                data = tables_by_kind[kind].withColumn("split", F.when(u < key[1], "train").otherwise("test")).persist()
-                splits[key] = data
-            data = splits[key]
-            train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-            est = ml.estimator_for(run.family_norm, run.num_trees, run.max_depth, run.max_iter, run.reg_param, run.seed)
-            if est is None:
-                res = (train.count(), test.count(), None)
-            else:
-                row = ml.fit_and_evaluate(est, train, test).first()
-                res = (row.n_train, row.n_test, row.accuracy if row.n_test else None)
-            results.append((run.run_id, run.family_norm, *res))
-    finally:
-        for data in splits.values():
-            data.unpersist()
+    for run in sorted(runs, key=lambda r: r.run_id):
+        kind = run.features.strip().lower()
+        if kind not in tables_by_kind:
+            table = uploads.build_gray_feature_table(spark, tables) if kind == "gray" else uploads.build_rgb_feature_table(spark, tables)
+            tables_by_kind[kind] = ml.prepare(ft.labelled(table))
+        seed = 42 if run.split_seed is None else int(run.split_seed)
+        key = (kind, float(run.train_fraction), seed)
+        if key not in splits:
+            u = uniform(seed, F.lit("split"), F.col("image_id"))
+            splits[key] = tables_by_kind[kind].withColumn("split", F.when(u < key[1], "train").otherwise("test"))
+        data = splits[key]
+        train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
+        est = ml.estimator_for(run.family_norm, run.num_trees, run.max_depth, run.max_iter, run.reg_param, run.seed)
+        if est is None:
+            res = (train.count(), test.count(), None)
+        else:
+            row = ml.fit_and_evaluate(est, train, test).first()
+            res = (row.n_train, row.n_test, row.accuracy if row.n_test else None)
+        results.append((run.run_id, run.family_norm, *res))
     return spark.createDataFrame(results, "run_id bigint, family string, n_train bigint, n_test bigint, accuracy double")
 
 

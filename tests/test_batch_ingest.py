@@ -137,3 +137,15 @@ def test_invalid_labels_and_union(spark, odd):
 
     n_landed = deliveries.land_image_batches(spark, odd).count()
     assert union.count() == n_files + n_landed
+
+
+def test_batch_label_distribution(spark, odd):
+    import collections
+
+    want = collections.Counter((s, lab) for s, _, lab, _ in brute_rows(odd))
+    rows = jobs.batch_label_distribution(spark, odd).collect()
+    assert {(r.source, r.label): r.n for r in rows} == dict(want)
+    per_file = collections.defaultdict(float)
+    for r in rows:
+        per_file[r.source] += r.share
+    assert all(abs(v - 1) < 1e-9 for v in per_file.values())

@@ -18,6 +18,7 @@ CASES = [
     (mq.suspect_labels, mq.SUSPECT_LABELS_SQL),
     (mq.model_leaderboard, mq.MODEL_LEADERBOARD_SQL),
     (mq.label_counts_by_source, mq.LABEL_COUNTS_BY_SOURCE_SQL),
+    (mq.score_drift_by_source, mq.SCORE_DRIFT_BY_SOURCE_SQL),
 ]
 
 
@@ -40,3 +41,14 @@ def test_weighted_recall_equals_accuracy(spark, odd):
     acc = {r.run_id: r.accuracy for r in mq.accuracy_by_run(spark, odd).collect()}
     for r in mq.weighted_metrics_by_run(spark, odd).collect():
         assert abs(r.weighted_recall - acc[r.run_id]) < 1e-12
+
+
+def test_tuning_report(spark, sf001):
+    rows = mq.tuning_report(spark, sf001).collect()
+    acc = {r.run_id: r.accuracy for r in mq.accuracy_by_run(spark, sf001).collect()}
+    runs = {r.run_id for r in spark.read.parquet(f"{sf001}/model_runs.parquet").collect()}
+    assert {r.run_id for r in rows} == set(acc) & runs
+    base = [r for r in rows if r.settings == "10 trees, depth 5" and r.family == "random_forest" and r.features == "gray"]
+    assert base and all(r.baseline_accuracy is not None for r in rows)
+    for r in rows:
+        assert abs(r.delta - (r.accuracy - r.baseline_accuracy)) < 1e-12 and r.finding

@@ -175,7 +175,7 @@ def test_feature_tables(spark, request, folder):
 
 @pytest.fixture(scope="module")
 def reuploaded(tmp_path_factory, odd):
-    """The odd uploads plus re-uploads of three images' bytes under new ids."""
+    """The odd uploads plus re-uploads of three images' bytes under new ids (rows made up for the test)."""
     import pyarrow as pa
 
     table = pq.read_table(f"{odd}/png_images.parquet")
@@ -294,3 +294,20 @@ def test_sql_functions(spark, odd):
     assert len(rows) == len(unique_rows(odd))
     for r in rows:
         assert r.features == table.get(r.image_id)
+
+
+def test_rgb_feature_stats(spark, odd):
+    dec = decoded(odd)
+    train = [
+        np.frombuffer(v[5], np.uint8) / 255.0
+        for i, v in dec.items()
+        if v[1] == "ok" and (v[2], v[3], v[4]) == (32, 32, 3) and v[0]["label"] is not None and 0 <= v[0]["label"] <= 9
+        and keyed_h(i) < KEYED_TRAIN_THRESHOLD
+    ]
+    m = np.stack(train)
+    stats = {r.position: r for r in datasets.rgb_feature_stats(spark, odd).collect()}
+    assert len(stats) == 3072
+    for p in (0, 1, 2, 1500, 3071):
+        assert stats[p].n == len(train)
+        assert abs(stats[p].mean - m[:, p].mean()) < 1e-12
+        assert abs(stats[p].stddev - m[:, p].std(ddof=1)) < 1e-9
