@@ -418,21 +418,22 @@ def score_drift_by_source(spark: SparkSession, tables: str) -> DataFrame:
 
     Folders whose inputs differ from what a model saw in training show up as
     large positive or negative drift.  Uses each (run, image)'s newest
-    scoring with a prediction; labels are not needed.  The windows span one
-    run's (or one run and folder's) class counts.
+    scoring with a prediction; labels are not needed.  Run-level shares come
+    from grouped totals joined back, and the only window spans one run and
+    folder's class counts (at most one row per class).
     """
     latest = latest_scorings(read_table(spark, tables, "predictions"), columns=["prediction"]).where(F.col("prediction").isNotNull())
     uploads = read_table(spark, tables, "png_images").select("image_id", "source").dropDuplicates(["image_id"])
     joined = latest.join(uploads, "image_id").select("run_id", "source", F.col("prediction").cast("long").alias("class"))
     cells = joined.groupBy("run_id", "source", "class").agg(F.count(F.lit(1)).alias("n"))
-    per_source = Window.partitionBy("run_id", "source")
-    per_run_class = Window.partitionBy("run_id", "class")
-    per_run = Window.partitionBy("run_id")
-    out = (
-        cells.withColumn("n_source", F.sum("n").over(per_source))
-        .withColumn("share", F.col("n") / F.col("n_source"))
-        .withColumn("run_share", F.sum("n").over(per_run_class) / F.sum("n").over(per_run))
+    run_class = cells.groupBy("run_id", "class").agg(F.sum("n").alias("n_class"))
+    run_total = run_class.groupBy("run_id").agg(F.sum("n_class").alias("n_run"))
+    shares = run_class.join(run_total, "run_id").select(
+        "run_id", "class", (F.col("n_class") / F.col("n_run")).alias("run_share")
     )
+    per_source = Window.partitionBy("run_id", "source")
+    out = cells.withColumn("n_source", F.sum("n").over(per_source)).withColumn("share", F.col("n") / F.col("n_source"))
+    out = out.join(shares, ["run_id", "class"])
     return out.withColumn("drift", F.col("share") - F.col("run_share")).select(
         "run_id", "source", "class", "n", "n_source", "share", "run_share", "drift"
     )
