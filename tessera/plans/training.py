@@ -209,3 +209,23 @@ def forest_feature_importance(spark: SparkSession, tables: str, top: int = 20) -
     ranked = sorted(((float(w), p) for p, w in enumerate(weights) if w > 0), key=lambda t: (-t[0], t[1]))[:top]
     rows = [(p, p % 32, p // 32, w, k + 1) for k, (w, p) in enumerate(ranked)]
     return spark.createDataFrame(rows, "position int, x int, y int, importance double, rank int")
+
+
+def forest_test_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out scorings of the standard gray forest: image_id, label, prediction, probability.
+
+    The same rows the quality reports read from stored predictions, produced
+    for a freshly trained model on the keyed test split.
+    """
+    data = _keyed_gray(spark, tables)
+    model = ml.random_forest(10, 5, 42).fit(data.where(F.col("split") == "train"))
+    scored = ml.score(model, data.where(F.col("split") == "test"))
+    return scored.select("image_id", "label", "prediction", "probability")
+
+
+def forest_per_class_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Precision, recall and F1 of each class 0-9 for the standard gray forest on the keyed test split."""
+    from tessera.operators.metrics import per_class_metrics
+
+    scored = forest_test_predictions(spark, tables).withColumn("run_id", F.lit(0).cast("long"))
+    return per_class_metrics(scored).drop("run_id")

@@ -95,6 +95,48 @@ class _AllowListUnpickler(pickle.Unpickler):
         return super().find_class(module, name)
 
 
+_STRING_OPS = frozenset({"SHORT_BINUNICODE", "BINUNICODE", "BINUNICODE8", "UNICODE", "STRING", "BINSTRING", "SHORT_BINSTRING"})
+_GET_OPS = frozenset({"GET", "BINGET", "LONG_BINGET"})
+_PUT_OPS = frozenset({"PUT", "BINPUT", "LONG_BINPUT"})
+
+
+def named_globals(content: bytes) -> list[tuple[str, str]]:
+    """The (module, name) globals a pickle refers to, read from its opcodes without running it.
+
+    Scanning stops quietly where the stream breaks (for example a truncated
+    file), so globals named before the break are still reported.
+    """
+    import pickletools
+
+    found, strings, memo = [], [], {}
+    last_string = None
+    try:
+        for op, arg, _ in pickletools.genops(content):
+            name = op.name
+            if name in _STRING_OPS:
+                last_string = arg if isinstance(arg, str) else str(arg)
+                strings.append(last_string)
+                continue
+            if name == "MEMOIZE":
+                memo[len(memo)] = last_string
+            elif name in _PUT_OPS:
+                memo[arg] = last_string
+            elif name in _GET_OPS:
+                last_string = memo.get(arg)
+                strings.append(last_string)
+                continue
+            elif name in ("GLOBAL", "INST"):
+                module, _, attr = str(arg).partition(" ")
+                found.append((module, attr))
+            elif name == "STACK_GLOBAL":
+                module, attr = (strings[-2], strings[-1]) if len(strings) >= 2 else (None, None)
+                found.append((str(module), str(attr)))
+            last_string = None
+    except Exception:
+        pass
+    return found
+
+
 def safe_load(content: bytes):
     """Unpickle ``content`` with byte-string keys and the allow-list of globals."""
     return _AllowListUnpickler(io.BytesIO(content), encoding="bytes").load()
@@ -110,6 +152,8 @@ def validate_batch(content: bytes):
     Reasons are checked in this order: ``unsafe_pickle``, ``unreadable``,
     ``missing_key``, ``bad_shape``, ``label_count``.
     """
+    if any(g not in ALLOWED_GLOBALS for g in named_globals(content)):
+        return "rejected", "unsafe_pickle", None, None
     try:
         obj = safe_load(content)
     except UnsafePickle:

@@ -149,3 +149,15 @@ def test_batch_label_distribution(spark, odd):
     for r in rows:
         per_file[r.source] += r.share
     assert all(abs(v - 1) < 1e-9 for v in per_file.values())
+
+
+def test_disallowed_global_wins_over_a_broken_stream():
+    import collections
+
+    # made-up pickles for the test: a bad global followed by a cut-off stream
+    bad = pickle.dumps({b"data": np.zeros((1, 3072), np.uint8), b"labels": [1], b"meta": collections.OrderedDict()}, protocol=4)
+    assert bf.validate_batch(bad[: len(bad) - 3])[:2] == ("rejected", "unsafe_pickle")
+    assert bf.validate_batch(pickle.dumps(collections.OrderedDict(), protocol=2))[:2] == ("rejected", "unsafe_pickle")
+    good = pickle.dumps({b"data": np.zeros((2, 3072), np.uint8), b"labels": [0, 1]}, protocol=2)
+    assert all(g in bf.ALLOWED_GLOBALS for g in bf.named_globals(good))
+    assert bf.validate_batch(good)[:2] == ("ok", None)

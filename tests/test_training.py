@@ -106,3 +106,13 @@ def test_evaluate_empty_test_set(spark):
     empty = spark.createDataFrame([], "label bigint, prediction double")
     r = ml.evaluate(empty).first()
     assert (r.n_test, r.n_correct, r.accuracy) == (0, 0, None)
+
+
+def test_forest_test_predictions_and_class_metrics(spark, sf001, gray):
+    preds = training.forest_test_predictions(spark, sf001).collect()
+    test_ids = {i for i in gray if keyed_h(i) >= KEYED_TRAIN_THRESHOLD}
+    assert {r.image_id for r in preds} == test_ids
+    assert all(abs(sum(r.probability) - 1) < 1e-9 for r in preds)
+    metrics = {r["class"]: r for r in training.forest_per_class_metrics(spark, sf001).collect()}
+    assert set(metrics) == set(range(10))
+    assert sum(m.tp for m in metrics.values()) + sum(m.fn for m in metrics.values()) == len(preds)
