@@ -42,12 +42,3 @@ def work_dir(spark: SparkSession, job: str) -> str:
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.operators import featurize as ft
-from tessera.session import read_table, work_dir
+from tessera.session import work_dir
 from tessera.sources import batch_files as bf
 from tessera.sources import deliveries as dv
 from tessera.sources.predictions import is_correct
@@ -121,9 +121,6 @@ def ingest_batch_files_stream(spark: SparkSession, tables: str) -> DataFrame:
 # ------------------------------------------------------------ batch deliveries
 
 
-INDEX_SCHEMA = "source string, batch_id bigint, arrived_at timestamp"
-
-
 def upsert_stream_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int | None = None, max_batches: int | None = None) -> DataFrame:
     """Apply deliveries as a stream, keeping each source's newest valid delivery.
 

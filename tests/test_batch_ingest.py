@@ -161,3 +161,18 @@ def test_disallowed_global_wins_over_a_broken_stream():
     good = pickle.dumps({b"data": np.zeros((2, 3072), np.uint8), b"labels": [0, 1]}, protocol=2)
     assert all(g in bf.ALLOWED_GLOBALS for g in bf.named_globals(good))
     assert bf.validate_batch(good)[:2] == ("ok", None)
+
+
+def test_landing_folder_scan_matches_table(spark, odd, tmp_path):
+    """Batch files written to disk and listed with binaryFile scan like the table rows."""
+    root = tmp_path / "landing"
+    for rec in pq.read_table(f"{odd}/batch_files.parquet").to_pylist():
+        target = root / rec["path"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(rec["content"])
+    listed = bf.read_landing(spark, str(root))
+    assert sorted(r.path for r in listed.select("path").collect()) == sorted(
+        r["path"] for r in pq.read_table(f"{odd}/batch_files.parquet").to_pylist()
+    )
+    got = sorted((r.source, r.row_index, r.label, bytes(r.planar)) for r in bf.batch_images(bf.scan_batch_files(listed)).collect())
+    assert got == sorted(brute_rows(odd))
