@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -251,3 +252,39 @@ def _features_only_udf(mode: str, height: int, width: int):
 def png_features(image_data, mode: str = "gray", height: int = HEIGHT, width: int = WIDTH) -> Column:
     """array<double> model features of PNG bytes; null when the image does not qualify."""
     return _features_only_udf(mode, height, width)(_col(image_data))
+
+
+def image_udf(fn, returns: str = "binary", shape: tuple[int, int, int] = (CHANNELS, HEIGHT, WIDTH), batched: bool = False):
+    """Turn a NumPy function over images into a column function.
+
+    ``fn`` receives a uint8 array of ``shape`` (planar: channels, height,
+    width) per image, or with ``batched`` the stacked (n, *shape) array of
+    a whole Arrow batch, which lets vectorizable functions run once per
+    batch.  ``returns`` is ``binary`` (the result's bytes as uint8) or
+    ``vector`` (the result flattened to doubles, as an ML vector).  Rows that
+    are null or not of the declared size give null.
+    """
+    from pyspark.ml.functions import array_to_vector
+
+    size = int(np.prod(shape))
+    rtype = BinaryType() if returns == "binary" else ArrayType(DoubleType())
+
+    @arrow_udf(rtype)
+    def apply(planar: pa.Array) -> pa.Array:
+        m, valid = kernels.fixed_matrix(planar, size)
+        images = m.reshape(-1, *shape)
+        if len(images) == 0:
+            out = np.zeros((0, 0))
+        elif batched:
+            out = np.asarray(fn(images)).reshape(len(images), -1)
+        else:
+            out = np.stack([np.asarray(fn(img)).reshape(-1) for img in images])
+        if returns == "binary":
+            return kernels.binary_from_matrix(out.astype(np.uint8), valid)
+        return kernels.doubles_from_matrix(out.astype(np.float64), valid, divisor=1.0)
+
+    def column(planar) -> Column:
+        result = apply(_col(planar))
+        return F.when(result.isNotNull(), array_to_vector(result)) if returns == "vector" else result
+
+    return column

@@ -65,14 +65,14 @@ def binary_from_matrix(matrix: np.ndarray, valid: np.ndarray) -> pa.Array:
     return out
 
 
-def doubles_from_matrix(matrix: np.ndarray, valid: np.ndarray) -> pa.Array:
-    """A list<double> array holding ``matrix / 255.0`` rows at valid positions."""
+def doubles_from_matrix(matrix: np.ndarray, valid: np.ndarray, divisor: float = 255.0) -> pa.Array:
+    """A list<double> array holding ``matrix / divisor`` rows at valid positions."""
     n = len(valid)
     width = matrix.shape[1] if matrix.ndim == 2 else 0
     lengths = np.where(valid, width, 0)
     offsets = np.zeros(n + 1, dtype=np.int32)
     np.cumsum(lengths, out=offsets[1:])
-    values = pa.array(matrix.reshape(-1).astype(np.float64) / 255.0, type=pa.float64())
+    values = pa.array(matrix.reshape(-1).astype(np.float64) / divisor, type=pa.float64())
     mask = None if valid.all() else pa.array(~valid)
     return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), values, mask=mask)
 

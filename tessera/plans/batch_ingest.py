@@ -90,9 +90,15 @@ def map_images(rows: DataFrame, fn, name: str, column: str = "planar") -> DataFr
     return rows.withColumn(name, fn(F.col(column)))
 
 
+def negative(images):
+    """Photographic negative of a stack of uint8 images."""
+    return 255 - images
+
+
 def map_images_invert(spark: SparkSession, tables: str) -> DataFrame:
-    """The photographic negative of each batch image, through the per-image map."""
-    out = map_images(batch_rows(spark, tables), fx.invert_bytes, "inverted")
+    """The photographic negative of each batch image, through the user-function map."""
+    invert = fx.image_udf(negative, returns="binary", batched=True)
+    out = map_images(batch_rows(spark, tables), invert, "inverted")
     return out.select("source", "row_index", "label", "inverted")
 
 

@@ -113,3 +113,41 @@ def test_sql_functions_match_column_functions(spark, sf001):
     direct = {(r.source, r.row_index): r.checksum for r in batch_ingest.image_checksums(spark, sf001).collect()}
     assert len(via_sql) == len(direct)
     assert all(r.same and direct[(r.source, r.row_index)] == r.c for r in via_sql)
+
+
+def test_user_image_functions(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from tessera.functions.images import image_udf
+
+    rng = np.random.default_rng(11)
+    imgs = [rng.integers(0, 256, 3072, dtype=np.uint8).tobytes() for _ in range(5)]
+    # made-up images for the test, one null and one of the wrong size
+    df = spark.createDataFrame([(k, b) for k, b in enumerate(imgs)] + [(5, None), (6, b"abc")], "k int, planar binary")
+    per_image = image_udf(lambda img: img[:, ::-1, :], returns="binary")
+    batched = image_udf(lambda stack: 255 - stack, returns="binary", batched=True)
+    means = image_udf(lambda img: img.reshape(3, -1).mean(axis=1) / 255.0, returns="vector")
+    from pyspark.sql import functions as F
+
+    vec = means("planar")
+    cols = [per_image("planar").alias("a"), batched("planar").alias("b"), F.when(vec.isNotNull(), vector_to_array(vec)).alias("m")]
+    out = {r.k: r for r in df.select("k", *cols).collect()}
+    for k, b in enumerate(imgs):
+        px = np.frombuffer(b, np.uint8).reshape(3, 32, 32)
+        assert bytes(out[k].a) == px[:, ::-1, :].tobytes()
+        assert bytes(out[k].b) == (255 - px).tobytes()
+        assert np.allclose(out[k].m, px.reshape(3, -1).mean(axis=1) / 255.0)
+    for k in (5, 6):
+        assert out[k].a is None and out[k].b is None and out[k].m is None
+
+
+def test_union_is_positional_and_keeps_duplicates(spark):
+    from tessera.operators.union import union_all
+
+    # made-up rows for the test
+    a = spark.createDataFrame([(b"x", 1), (b"x", 1)], "image_data binary, label long")
+    b = spark.createDataFrame([(2.5, b"y")], "score double, img binary").select("img", "score")
+    out = union_all([a, b])
+    assert out.columns == ["image_data", "label"]
+    assert dict(out.dtypes)["label"] == "double"
+    assert sorted((bytes(r.image_data), r.label) for r in out.collect()) == [(b"x", 1.0), (b"x", 1.0), (b"y", 2.5)]
