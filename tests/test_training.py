@@ -116,3 +116,19 @@ def test_forest_test_predictions_and_class_metrics(spark, sf001, gray):
     metrics = {r["class"]: r for r in training.forest_per_class_metrics(spark, sf001).collect()}
     assert set(metrics) == set(range(10))
     assert sum(m.tp for m in metrics.values()) + sum(m.fn for m in metrics.values()) == len(preds)
+
+
+def test_gbt_one_vs_rest_predicts_highest_margin(spark):
+    import os
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    labelled = {r.image_id: r.label for r in ft.labelled(uploads.build_gray_feature_table(spark, tables)).collect()}
+    r = training.train_gbt_one_vs_rest(spark, tables).first()
+    assert r.n_test == sum(1 for i in labelled if keyed_h(i) >= KEYED_TRAIN_THRESHOLD)
+    assert r.n_correct <= r.n_test and (r.accuracy is None or 0 <= r.accuracy <= 1)
+    data = training._keyed_gray(spark, tables)
+    model = ml.gbt_one_vs_rest(3, 2, 42).fit(data.where(F.col("split") == "train"))
+    scored = model.transform(data.where(F.col("split") == "test")).collect()
+    for row in scored:
+        margins = row.rawPrediction.toArray()
+        assert row.prediction == min(range(len(margins)), key=lambda k: (-margins[k], k))
