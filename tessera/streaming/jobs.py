@@ -112,6 +112,31 @@ def ingest_batch_files_stream_to(spark: SparkSession, folder: str, glob: str, ou
     return rows, quarantine
 
 
+def ingest_landing_stream_to(spark: SparkSession, root: str, out: str, max_files: int | None = None, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Ingest batch files landing under ``root`` (any depth) as they arrive.
+
+    Uses Spark's ``binaryFile`` streaming source, which hands files over
+    oldest first by modification time; paths are made relative to ``root``.
+    Returns (image rows, quarantine), as the table-fed stream does.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    files = reader.load(root)
+    prefix = root.rstrip("/").split("://")[-1].removeprefix("file:") + "/"
+
+    def scan(batch: DataFrame, batch_id: int) -> DataFrame:
+        rel = F.substring_index(F.col("path"), prefix, -1)
+        return bf.scan_batch_files(batch.withColumn("path", rel))
+
+    run_available(files, _log_writer(f"{out}/log", scan), f"{out}/checkpoint", max_batches=max_batches)
+    log = read_log(spark, f"{out}/log", StructType(bf.SCAN_SCHEMA.fields + [StructField("batch", LongType())]))
+    rows = bf.batch_images(log)
+    quarantine = bf.batch_file_report(log).where(F.col("status") == "rejected").select("path", "reason")
+    return rows, quarantine
+
+
 def ingest_batch_files_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Batch files ingested continuously into the validated image table."""
     rows, _ = ingest_batch_files_stream_to(spark, tables, "batch_files.parquet", work_dir(spark, "ingest_batch_files_stream"))

@@ -108,3 +108,20 @@ def test_score_stream(spark, odd, landing, tmp_path):
     assert rows_of(scores, ["image_id", "prediction"]) == rows_of(whole, ["image_id", "prediction"])
     for r in scores.collect():
         assert abs(sum(r.probability) - 1) < 1e-9 and r.prediction == max(range(10), key=lambda k: (r.probability[k], -k))
+
+
+def test_ingest_landing_folder_stream(spark, odd, tmp_path):
+    """Batch files written to a landing folder one by one stream in oldest first."""
+    root = tmp_path / "landing"
+    records = pq.read_table(f"{odd}/batch_files.parquet").to_pylist()
+    for k, rec in enumerate(sorted(records, key=lambda r: r["modificationTime"])):
+        target = root / rec["path"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(rec["content"])
+        os.utime(target, (1_700_000_000 + k, 1_700_000_000 + k))
+    out = str(tmp_path / "ingest")
+    rows, quarantine = run_interrupted(lambda **kw: jobs.ingest_landing_stream_to(spark, str(root), out, **{**kw, "max_files": 3}), out)
+    whole, whole_q, _ = ingest_batch_files_to(read_table(spark, odd, "batch_files"), str(tmp_path / "batch"))
+    cols = ["source", "row_index", "label", "planar"]
+    assert rows_of(rows, cols) == rows_of(whole, cols)
+    assert rows_of(quarantine, ["path", "reason"]) == rows_of(whole_q, ["path", "reason"])
