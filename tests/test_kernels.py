@@ -151,3 +151,20 @@ def test_union_is_positional_and_keeps_duplicates(spark):
     assert out.columns == ["image_data", "label"]
     assert dict(out.dtypes)["label"] == "double"
     assert sorted((bytes(r.image_data), r.label) for r in out.collect()) == [(b"x", 1.0), (b"x", 1.0), (b"y", 2.5)]
+
+
+def test_luma_and_decode_agree_with_pillow():
+    """Runs only where Pillow is installed: its 'L' conversion and PNG decoder are the usual yardstick."""
+    import io
+
+    import pytest
+
+    Image = pytest.importorskip("PIL.Image")
+    rng = np.random.default_rng(5)
+    rgb = rng.integers(0, 256, size=(32, 32, 3), dtype=np.uint8)
+    ours = kernels.luma_of_planes(rgb[:, :, 0].ravel(), rgb[:, :, 1].ravel(), rgb[:, :, 2].ravel())
+    theirs = np.asarray(Image.fromarray(rgb, "RGB").convert("L")).ravel()
+    assert np.array_equal(ours, theirs)
+    buf = io.BytesIO()
+    Image.fromarray(rgb, "RGB").save(buf, format="PNG")
+    assert png.decode_many([buf.getvalue()])[4][0] == rgb.tobytes()
