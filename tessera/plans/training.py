@@ -105,18 +105,22 @@ def saved_model_path(spark: SparkSession, tables: str) -> str:
     return path
 
 
-def compare_model_settings(spark: SparkSession, tables: str) -> DataFrame:
+def compare_model_settings(spark: SparkSession, tables: str, parallelism: int = 4) -> DataFrame:
     """Fit and test every setting in model_runs; runs sharing (features, fraction, seed) share one split.
 
     A split is a pure function of (image_id, seed, fraction), defined once
     per distinct key and handed to every run that shares it, so those runs
-    see exactly the same rows whatever the layout.  The list of runs is
-    small and bounded by the settings table.
+    see exactly the same rows whatever the layout.  Settings are fitted
+    ``parallelism`` at a time from driver threads (as MLlib's tuning does),
+    each fit itself a distributed job.  The list of runs is small and
+    bounded by the settings table.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     runs = read_table(spark, tables, "model_runs").withColumn("family_norm", normalised_family()).collect()
     tables_by_kind = {}
     splits = {}
-    results = []
+    jobs = []
     for run in sorted(runs, key=lambda r: r.run_id):
         kind = run.features.strip().lower()
         if kind not in tables_by_kind:
@@ -127,15 +131,19 @@ def compare_model_settings(spark: SparkSession, tables: str) -> DataFrame:
         if key not in splits:
             u = uniform(seed, F.lit("split"), F.col("image_id"))
             splits[key] = tables_by_kind[kind].withColumn("split", F.when(u < key[1], "train").otherwise("test"))
-        data = splits[key]
+        jobs.append((run, splits[key]))
+
+    def fit_one(job):
+        run, data = job
         train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
         est = ml.estimator_for(run.family_norm, run.num_trees, run.max_depth, run.max_iter, run.reg_param, run.seed)
         if est is None:
-            res = (train.count(), test.count(), None)
-        else:
-            row = ml.fit_and_evaluate(est, train, test).first()
-            res = (row.n_train, row.n_test, row.accuracy if row.n_test else None)
-        results.append((run.run_id, run.family_norm, *res))
+            return (run.run_id, run.family_norm, train.count(), test.count(), None)
+        row = ml.fit_and_evaluate(est, train, test).first()
+        return (run.run_id, run.family_norm, row.n_train, row.n_test, row.accuracy if row.n_test else None)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(fit_one, jobs))
     return spark.createDataFrame(results, "run_id bigint, family string, n_train bigint, n_test bigint, accuracy double")
 
 
