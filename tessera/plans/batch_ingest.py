@@ -30,7 +30,7 @@ def ingest_batch_files_to(files: DataFrame, path: str) -> tuple[DataFrame, DataF
     parts = write_partitioned(scan, f"{path}/scan", "kind", {"image": "record = 'image'"}, default="file")
     rows = bf.batch_images(parts["image"])
     report = bf.batch_file_report(parts["file"])
-    report.where(F.col("status") == "rejected").select("path", "reason").write.mode("overwrite").parquet(f"{path}/quarantine")
+    report.where(F.col("status") == "rejected").select("path", "reason").write.mode("errorifexists").parquet(f"{path}/quarantine")
     spark = files.sparkSession
     return rows, spark.read.parquet(f"{path}/quarantine"), report
 

@@ -74,7 +74,7 @@ FROM ex
 def upsert_image_batches_into(current: DataFrame | None, deliveries: DataFrame, path: str) -> DataFrame:
     """Merge ``deliveries`` into ``current`` and write the new table version to ``path``."""
     merged = dv.merge_deliveries(current, deliveries)
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return deliveries.sparkSession.read.parquet(path)
 
 

@@ -38,7 +38,7 @@ def _batch_features(spark: SparkSession, tables: str, mode: str) -> DataFrame:
 def forest_accuracy_from_batches(spark: SparkSession, tables: str, mode: str) -> DataFrame:
     """Ingest batch files, featurize, split 80/20 (seed 42), fit the 10-tree forest, score held-out rows."""
     path = work_dir(spark, f"{mode}_batch_features")
-    _batch_features(spark, tables, mode).write.mode("overwrite").parquet(path)
+    _batch_features(spark, tables, mode).write.mode("errorifexists").parquet(path)
     data = ml.prepare(spark.read.parquet(path))
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     return ml.fit_and_evaluate(ml.random_forest(10, 5, 42), train, test)
@@ -73,7 +73,7 @@ def train_scoring_pipeline(labelled_table: DataFrame, path: str) -> PipelineMode
     """
     forest = ml.random_forest(10, 5, 42).fit(ml.prepare(labelled_table))
     pipeline = PipelineModel(stages=[ft.PngFeaturizer(inputCol="image_data", outputCol=ml.FEATURES, mode="gray"), forest])
-    pipeline.write().overwrite().save(path)
+    pipeline.write().save(path)
     return PipelineModel.load(path)
 
 
@@ -94,7 +94,7 @@ def score_unlabelled_images(spark: SparkSession, tables: str) -> DataFrame:
     root = work_dir(spark, "score_unlabelled_images")
     model = train_scoring_pipeline(ft.labelled(uploads.build_gray_feature_table(spark, tables)), f"{root}/model")
     pending = ft.unique_uploads(read_table(spark, tables, "png_images"), ["image_id", "label", "image_data"]).where(F.col("label").isNull())
-    score_uploads(model, pending).write.mode("overwrite").parquet(f"{root}/scores")
+    score_uploads(model, pending).write.mode("errorifexists").parquet(f"{root}/scores")
     return spark.read.parquet(f"{root}/scores")
 
 
@@ -178,7 +178,7 @@ def cross_validate_forest(spark: SparkSession, tables: str, folds: int = 3) -> D
 def learning_curve_forest(spark: SparkSession, tables: str, fractions=(0.1, 0.2, 0.4, 0.8)) -> DataFrame:
     """Held-out accuracy of the standard forest for nested training sets of growing size."""
     path = work_dir(spark, "learning_curve")
-    _keyed_gray(spark, tables).write.mode("overwrite").parquet(path)
+    _keyed_gray(spark, tables).write.mode("errorifexists").parquet(path)
     data = spark.read.parquet(path)
     test = data.where(F.col("h") >= KEYED_TRAIN_THRESHOLD)
     out = None

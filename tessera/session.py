@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,9 +35,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, run-specific folder for ``job`` under the shared checkpoint folder."""
-    path = f"{shared_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, run-specific folder name for ``job`` under the shared checkpoint folder.
+
+    Nothing exists there yet; jobs write their tables into it and never
+    replace anything they did not write in the same run.
+    """
+    return f"{shared_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
