@@ -101,55 +101,52 @@ def _unfilter_group(raw: np.ndarray, channels: int) -> tuple[np.ndarray, np.ndar
     """Undo row filters for ``raw`` of shape (n, height, 1 + width*channels).
 
     Returns the pixels (n, height, width*channels) as uint8 and a mask of
-    images that used an undefined filter type.
+    images that used an undefined filter type.  Pixels stay uint8, whose
+    wrap-around is exactly PNG's modulo-256 arithmetic; only the Average
+    and Paeth predictors widen, one pixel column at a time.
     """
     n, height, stride1 = raw.shape
     stride = stride1 - 1
     width = stride // channels
     ftype = raw[:, :, 0]
     bad = (ftype > 4).any(axis=1)
-    line = raw[:, :, 1:].astype(np.int32)
-    out = np.zeros((n, height, stride), dtype=np.int32)
-    zero = np.zeros((n, stride), dtype=np.int32)
+    out = np.ascontiguousarray(raw[:, :, 1:])
+    zero = np.zeros((n, stride), dtype=np.uint8)
     for r in range(height):
         prior = out[:, r - 1, :] if r else zero
-        cur = line[:, r, :]
         ft = ftype[:, r]
-        res = cur.copy()
         sel = ft == 2
         if sel.any():
-            res[sel] = cur[sel] + prior[sel]
+            out[sel, r, :] += prior[sel]
         sel = ft == 1
         if sel.any():
-            res[sel] = np.cumsum(cur[sel].reshape(-1, width, channels), axis=1).reshape(-1, stride)
+            rows = out[sel, r, :].reshape(-1, width, channels)
+            out[sel, r, :] = np.cumsum(rows, axis=1, dtype=np.uint8).reshape(-1, stride)
         sel = np.nonzero(ft == 3)[0]
         if sel.size:
-            c, p = cur[sel], prior[sel]
-            acc = np.empty_like(c)
-            left = np.zeros((sel.size, channels), dtype=np.int32)
+            cur, up_row = out[sel, r, :], prior[sel].astype(np.uint16)
+            left = np.zeros((sel.size, channels), dtype=np.uint16)
             for x in range(width):
                 s = slice(x * channels, (x + 1) * channels)
-                left = (c[:, s] + ((left + p[:, s]) >> 1)) & 0xFF
-                acc[:, s] = left
-            res[sel] = acc
+                left = (cur[:, s] + ((left + up_row[:, s]) >> 1)) & 0xFF
+                cur[:, s] = left
+            out[sel, r, :] = cur
         sel = np.nonzero(ft == 4)[0]
         if sel.size:
-            c, p = cur[sel], prior[sel]
-            acc = np.empty_like(c)
-            left = np.zeros((sel.size, channels), dtype=np.int32)
-            upleft = np.zeros((sel.size, channels), dtype=np.int32)
+            cur, up_row = out[sel, r, :], prior[sel].astype(np.int16)
+            left = np.zeros((sel.size, channels), dtype=np.int16)
+            upleft = np.zeros((sel.size, channels), dtype=np.int16)
             for x in range(width):
                 s = slice(x * channels, (x + 1) * channels)
-                up = p[:, s]
+                up = up_row[:, s]
                 est = left + up - upleft
                 pa, pb, pc = np.abs(est - left), np.abs(est - up), np.abs(est - upleft)
                 pred = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, up, upleft))
-                left = (c[:, s] + pred) & 0xFF
+                left = (cur[:, s] + pred) & 0xFF
                 upleft = up
-                acc[:, s] = left
-            res[sel] = acc
-        out[:, r, :] = res & 0xFF
-    return out.astype(np.uint8), bad
+                cur[:, s] = left
+            out[sel, r, :] = cur
+    return out, bad
 
 
 def decode_many(blobs):
@@ -188,7 +185,7 @@ def decode_many(blobs):
             continue
         groups[(h, w, _COLOUR_CHANNELS[colour])].append((i, raw))
     for (h, w, c), members in groups.items():
-        stacked = np.frombuffer(b"".join(raw for _, raw in members), dtype=np.uint8)
+        stacked = np.frombuffer(bytearray(b"".join(raw for _, raw in members)), dtype=np.uint8)
         pixels, bad = _unfilter_group(stacked.reshape(len(members), h, 1 + w * c), c)
         for k, (i, _) in enumerate(members):
             if bad[k]:
