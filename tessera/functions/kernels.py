@@ -166,6 +166,23 @@ def gray_of_images(channels: pa.Array, data: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
+def group_luma(pixels: np.ndarray, channels: int) -> np.ndarray:
+    """Luma (k, height*width) uint8 for a shape group of decoded images (k, height, width*channels)."""
+    k = pixels.shape[0]
+    if channels == 1:
+        return pixels.reshape(k, -1)
+    rgb = pixels.reshape(k, -1, 3)
+    return luma_of_planes(rgb[:, :, 0], rgb[:, :, 1], rgb[:, :, 2])
+
+
+def _shape_columns(n: int, groups):
+    hs, ws, cs = [None] * n, [None] * n, [None] * n
+    for (h, w, c), (idx, _) in groups.items():
+        for i in idx.tolist():
+            hs[i], ws[i], cs[i] = h, w, c
+    return hs, ws, cs
+
+
 def featurize_png(blobs: pa.Array, mode: str, height: int, width: int, with_png: bool = True) -> pa.Array:
     """Decode, check the shape and featurize PNG bytes in one pass.
 
@@ -173,35 +190,35 @@ def featurize_png(blobs: pa.Array, mode: str, height: int, width: int, with_png:
     (3 interleaved values per pixel; only RGB images qualify).  Returns
     struct<status, height, width, channels, gray_png, features> where status is
     the decode status, or ``wrong_size`` / ``not_rgb`` for decodable images
-    the feature table cannot use.
+    the feature table cannot use.  Luma and scaling run once per shape group.
     """
-    status, hs, ws, cs, data = png.decode_many(blobs.to_pylist())
+    status, groups = png.decode_grouped(blobs.to_pylist())
     n = len(status)
-    per_pixel = 1 if mode == "gray" else 3
-    size = height * width * per_pixel
+    hs, ws, cs = _shape_columns(n, groups)
+    size = height * width * (1 if mode == "gray" else 3)
     out_status = list(status)
+    full = np.zeros((n, size), dtype=np.uint8)
     keep = np.zeros(n, dtype=bool)
-    rows = []
     grays = [None] * n
-    for i in range(n):
-        if status[i] != "ok":
-            continue
-        if hs[i] != height or ws[i] != width:
-            out_status[i] = "wrong_size"
+    for (h, w, c), (idx, px) in groups.items():
+        if (h, w) != (height, width):
+            for i in idx.tolist():
+                out_status[i] = "wrong_size"
             continue
         if mode == "rgb":
-            if cs[i] != 3:
-                out_status[i] = "not_rgb"
+            if c != 3:
+                for i in idx.tolist():
+                    out_status[i] = "not_rgb"
                 continue
-            rows.append(np.frombuffer(data[i], dtype=np.uint8))
+            vals = px.reshape(len(idx), -1)
         else:
-            lum = _gray_of_decoded(data[i], cs[i])
-            rows.append(lum)
+            vals = group_luma(px, c)
             if with_png:
-                grays[i] = png.encode(lum.tobytes(), height, width, 1)
-        keep[i] = True
-    matrix = np.stack(rows) if rows else np.zeros((0, size), dtype=np.uint8)
-    feats = doubles_from_matrix(matrix, keep)
+                for k, i in enumerate(idx.tolist()):
+                    grays[i] = png.encode(vals[k].tobytes(), height, width, 1)
+        full[idx] = vals
+        keep[idx] = True
+    feats = doubles_from_matrix(full[keep], keep)
     return pa.StructArray.from_arrays(
         [
             pa.array(out_status, pa.string()),
@@ -242,34 +259,42 @@ def decode_summary(blobs: pa.Array) -> pa.Array:
     luma_hist>: ``digest`` is SHA-256 over (height, width, channels, pixels),
     so equal digests mean equal decoded content; channel sums are for RGB
     images only; ``luma_hist`` counts the 256 luma values of the image (gray
-    images use their own values).
+    images use their own values).  Sums and histograms are computed for a
+    whole shape group at once.
     """
     import hashlib
     import struct as _struct
 
-    status, hs, ws, cs, data = png.decode_many(blobs.to_pylist())
+    status, groups = png.decode_grouped(blobs.to_pylist())
     n = len(status)
+    hs, ws, cs = _shape_columns(n, groups)
     digests = [None] * n
-    sums = [[None] * n for _ in range(3)]
-    hists = [None] * n
-    for i in range(n):
-        if status[i] != "ok":
-            continue
-        digests[i] = hashlib.sha256(_struct.pack(">III", hs[i], ws[i], cs[i]) + data[i]).digest()
-        px = np.frombuffer(data[i], dtype=np.uint8)
-        if cs[i] == 3:
-            rgb = px.reshape(-1, 3).astype(np.int64)
-            for k in range(3):
-                sums[k][i] = int(rgb[:, k].sum())
-        hists[i] = np.bincount(_gray_of_decoded(data[i], cs[i]), minlength=256).astype(np.int64)
-    hist_valid = np.array([h is not None for h in hists], dtype=bool)
-    hist_matrix = np.stack([h for h in hists if h is not None]) if hist_valid.any() else np.zeros((0, 256), np.int64)
-    lengths = np.where(hist_valid, 256, 0)
-    offsets = np.zeros(n + 1, dtype=np.int32)
-    np.cumsum(lengths, out=offsets[1:])
+    sums = np.zeros((n, 3), dtype=np.int64)
+    has_sums = np.zeros(n, dtype=bool)
+    hists = np.zeros((n, 256), dtype=np.int64)
+    has_hist = np.zeros(n, dtype=bool)
+    for (h, w, c), (idx, px) in groups.items():
+        k = len(idx)
+        flat = px.reshape(k, -1)
+        header = _struct.pack(">III", h, w, c)
+        for j, i in enumerate(idx.tolist()):
+            digests[i] = hashlib.sha256(header + flat[j].tobytes()).digest()
+        if c == 3:
+            sums[idx] = flat.reshape(k, -1, 3).sum(axis=1, dtype=np.int64)
+            has_sums[idx] = True
+        lum = group_luma(px, c).astype(np.int64)
+        offsets = (np.arange(k, dtype=np.int64) * 256)[:, None]
+        hists[idx] = np.bincount((lum + offsets).ravel(), minlength=256 * k).reshape(k, 256)
+        has_hist[idx] = True
+    lengths = np.where(has_hist, 256, 0)
+    list_offsets = np.zeros(n + 1, dtype=np.int32)
+    np.cumsum(lengths, out=list_offsets[1:])
     hist_arr = pa.ListArray.from_arrays(
-        pa.array(offsets, pa.int32()), pa.array(hist_matrix.reshape(-1), pa.int64()), mask=None if hist_valid.all() else pa.array(~hist_valid)
+        pa.array(list_offsets, pa.int32()),
+        pa.array(hists[has_hist].reshape(-1), pa.int64()),
+        mask=None if has_hist.all() else pa.array(~has_hist),
     )
+    channel = [pa.array(sums[:, k], pa.int64(), mask=~has_sums) for k in range(3)]
     return pa.StructArray.from_arrays(
         [
             pa.array(status, pa.string()),
@@ -277,9 +302,7 @@ def decode_summary(blobs: pa.Array) -> pa.Array:
             pa.array(ws, pa.int32()),
             pa.array(cs, pa.int32()),
             pa.array(digests, pa.binary()),
-            pa.array(sums[0], pa.int64()),
-            pa.array(sums[1], pa.int64()),
-            pa.array(sums[2], pa.int64()),
+            *channel,
             hist_arr,
         ],
         names=["status", "height", "width", "channels", "digest", "sum_r", "sum_g", "sum_b", "luma_hist"],
@@ -288,8 +311,14 @@ def decode_summary(blobs: pa.Array) -> pa.Array:
 
 def decode_gray(blobs: pa.Array) -> pa.Array:
     """struct<status, height, width, channels, gray>: decode and reduce to luma in one pass."""
-    status, hs, ws, cs, data = png.decode_many(blobs.to_pylist())
-    grays = [None if d is None else _gray_of_decoded(d, c).tobytes() for d, c in zip(data, cs)]
+    status, groups = png.decode_grouped(blobs.to_pylist())
+    n = len(status)
+    hs, ws, cs = _shape_columns(n, groups)
+    grays = [None] * n
+    for (h, w, c), (idx, px) in groups.items():
+        lum = group_luma(px, c)
+        for k, i in enumerate(idx.tolist()):
+            grays[i] = lum[k].tobytes()
     return pa.StructArray.from_arrays(
         [pa.array(status, pa.string()), pa.array(hs, pa.int32()), pa.array(ws, pa.int32()), pa.array(cs, pa.int32()), pa.array(grays, pa.binary())],
         names=["status", "height", "width", "channels", "gray"],

@@ -149,20 +149,17 @@ def _unfilter_group(raw: np.ndarray, channels: int) -> tuple[np.ndarray, np.ndar
     return out, bad
 
 
-def decode_many(blobs):
-    """Decode a sequence of PNG byte strings (``None`` allowed).
-
-    Returns five lists: status, height, width, channels, data.  ``data`` holds
-    height*width*channels bytes, row by row, pixel by pixel, R, G, B order.
-    Non-ok rows carry ``None`` in the last four lists.
+def decode_grouped(blobs):
+    """Decode PNG byte strings and keep the pixels grouped by shape.
+
+    Returns (status, groups): ``status`` is one of ok, null, corrupt,
+    unsupported per input, and ``groups`` maps (height, width, channels) to
+    (indices, pixels) where ``pixels`` is a uint8 array (k, height,
+    width*channels) of the ok images at those input ``indices``.  Callers
+    can then work on a whole shape group with one vector operation.
     """
-    n = len(blobs)
-    status = ["ok"] * n
-    height = [None] * n
-    width = [None] * n
-    chans = [None] * n
-    data = [None] * n
-    groups = defaultdict(list)
+    status = ["ok"] * len(blobs)
+    members = defaultdict(list)
     for i, blob in enumerate(blobs):
         if blob is None:
             status[i] = "null"
@@ -183,14 +180,30 @@ def decode_many(blobs):
         if depth != 8 or colour not in (0, 2) or interlace:
             status[i] = "unsupported"
             continue
-        groups[(h, w, _COLOUR_CHANNELS[colour])].append((i, raw))
-    for (h, w, c), members in groups.items():
-        stacked = np.frombuffer(bytearray(b"".join(raw for _, raw in members)), dtype=np.uint8)
-        pixels, bad = _unfilter_group(stacked.reshape(len(members), h, 1 + w * c), c)
-        for k, (i, _) in enumerate(members):
-            if bad[k]:
-                status[i] = "corrupt"
-                continue
+        members[(h, w, _COLOUR_CHANNELS[colour])].append((i, raw))
+    groups = {}
+    for (h, w, c), items in members.items():
+        stacked = np.frombuffer(bytearray(b"".join(raw for _, raw in items)), dtype=np.uint8)
+        pixels, bad = _unfilter_group(stacked.reshape(len(items), h, 1 + w * c), c)
+        indices = np.array([i for i, _ in items], dtype=np.int64)
+        for i in indices[bad]:
+            status[i] = "corrupt"
+        groups[(h, w, c)] = (indices[~bad], pixels[~bad])
+    return status, groups
+
+
+def decode_many(blobs):
+    """Decode a sequence of PNG byte strings (``None`` allowed).
+
+    Returns five lists: status, height, width, channels, data.  ``data`` holds
+    height*width*channels bytes, row by row, pixel by pixel, R, G, B order.
+    Non-ok rows carry ``None`` in the last four lists.
+    """
+    n = len(blobs)
+    status, groups = decode_grouped(blobs)
+    height, width, chans, data = [None] * n, [None] * n, [None] * n, [None] * n
+    for (h, w, c), (indices, pixels) in groups.items():
+        for k, i in enumerate(indices.tolist()):
             height[i], width[i], chans[i] = h, w, c
             data[i] = pixels[k].tobytes()
     return status, height, width, chans, data
