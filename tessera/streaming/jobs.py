@@ -106,6 +106,11 @@ def ingest_batch_files_stream_to(spark: SparkSession, folder: str, glob: str, ou
         return bf.scan_batch_files(batch)
 
     run_available(files, _log_writer(f"{out}/log", scan), f"{out}/checkpoint", max_batches=max_batches)
+    return _ingested(spark, out)
+
+
+def _ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """(image rows, quarantine) from an ingest stream's micro-batch log."""
     log = read_log(spark, f"{out}/log", StructType(bf.SCAN_SCHEMA.fields + [StructField("batch", LongType())]))
     rows = bf.batch_images(log)
     quarantine = bf.batch_file_report(log).where(F.col("status") == "rejected").select("path", "reason")
@@ -131,10 +136,7 @@ def ingest_landing_stream_to(spark: SparkSession, root: str, out: str, max_files
         return bf.scan_batch_files(batch.withColumn("path", rel))
 
     run_available(files, _log_writer(f"{out}/log", scan), f"{out}/checkpoint", max_batches=max_batches)
-    log = read_log(spark, f"{out}/log", StructType(bf.SCAN_SCHEMA.fields + [StructField("batch", LongType())]))
-    rows = bf.batch_images(log)
-    quarantine = bf.batch_file_report(log).where(F.col("status") == "rejected").select("path", "reason")
-    return rows, quarantine
+    return _ingested(spark, out)
 
 
 def ingest_batch_files_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -145,6 +147,9 @@ def ingest_batch_files_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 # ------------------------------------------------------------ batch deliveries
 
+INDEX_SCHEMA = "source string, batch_id bigint, arrived_at timestamp"
+ROWS_SCHEMA = "source string, row_index int, batch_id bigint, arrived_at timestamp, label bigint, planar binary"
+
 
 def upsert_stream_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int | None = None, max_batches: int | None = None) -> DataFrame:
     """Apply deliveries as a stream, keeping each source's newest valid delivery.
@@ -156,19 +161,17 @@ def upsert_stream_to(spark: SparkSession, folder: str, glob: str, out: str, max_
     """
     deliveries = stream_source(spark, folder, glob, max_files)
     index_path, rows_path = f"{out}/index", f"{out}/rows"
+    # Empty, typed seeds let every micro-batch (and the final read) find both logs.
+    spark.createDataFrame([], INDEX_SCHEMA).write.mode("ignore").parquet(f"{index_path}/batch=-1")
+    spark.createDataFrame([], ROWS_SCHEMA).write.mode("ignore").parquet(f"{rows_path}/batch=-1")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         candidates = dv.newest_valid(batch)
-        try:
-            applied = read_log(spark, index_path).where(F.col("batch") < batch_id)
-            best = applied.groupBy("source").agg(F.max(F.struct("arrived_at", "batch_id")).alias("b"))
-            best = best.select("source", F.col("b.arrived_at").alias("best_at"), F.col("b.batch_id").alias("best_id"))
-            newer = F.col("best_at").isNull() | (F.struct("arrived_at", "batch_id") > F.struct("best_at", "best_id"))
-            winners = candidates.join(best, "source", "left").where(newer).select("source", "batch_id", "arrived_at")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            winners = candidates
+        applied = read_log(spark, index_path, INDEX_SCHEMA + ", batch long").where(F.col("batch") < batch_id)
+        best = applied.groupBy("source").agg(F.max(F.struct("arrived_at", "batch_id")).alias("b"))
+        best = best.select("source", F.col("b.arrived_at").alias("best_at"), F.col("b.batch_id").alias("best_id"))
+        newer = F.col("best_at").isNull() | (F.struct("arrived_at", "batch_id") > F.struct("best_at", "best_id"))
+        winners = candidates.join(best, "source", "left").where(newer).select("source", "batch_id", "arrived_at")
         winners = winners.persist()
         winners.write.mode("overwrite").parquet(f"{index_path}/batch={batch_id}")
         rows = dv.delivery_rows(batch.join(winners.select("batch_id"), "batch_id", "left_semi"))
@@ -181,11 +184,11 @@ def upsert_stream_to(spark: SparkSession, folder: str, glob: str, out: str, max_
 
 def current_upserted(spark: SparkSession, out: str) -> DataFrame:
     """The merged image table: rows of each source's newest applied delivery."""
-    index = read_log(spark, f"{out}/index")
+    index = read_log(spark, f"{out}/index", INDEX_SCHEMA + ", batch long")
     current = index.groupBy("source").agg(F.max(F.struct("arrived_at", "batch_id")).alias("b")).select(
         "source", F.col("b.batch_id").alias("batch_id")
     )
-    rows = read_log(spark, f"{out}/rows").drop("batch")
+    rows = read_log(spark, f"{out}/rows", ROWS_SCHEMA + ", batch long").drop("batch")
     return rows.join(current, ["source", "batch_id"], "left_semi").select(*dv.CURRENT_COLUMNS)
 
 
