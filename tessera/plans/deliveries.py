@@ -66,7 +66,8 @@ ranked AS (
 ),
 win AS (SELECT * FROM ranked WHERE pos = 1 AND len(data) > 0),
 ex AS (SELECT source, batch_id, arrived_at, data, labels, generate_subscripts(data, 1) AS i FROM win)
-SELECT source, CAST(i - 1 AS INTEGER) AS row_index, batch_id, arrived_at, labels[i] AS label, data[i] AS planar
+SELECT source, CAST(i - 1 AS INTEGER) AS row_index, batch_id, timezone('UTC', arrived_at) AS arrived_at,
+       labels[i] AS label, data[i] AS planar
 FROM ex
 """
 

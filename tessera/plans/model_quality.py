@@ -212,7 +212,7 @@ ranked AS (
         count(*) OVER (PARTITION BY run_id, image_id) AS n_scorings
     FROM uniq
 )
-SELECT run_id, image_id, prediction_id, label, prediction, scored_at, n_scorings
+SELECT run_id, image_id, prediction_id, label, prediction, timezone('UTC', scored_at) AS scored_at, n_scorings
 FROM ranked WHERE pos = 1
 """
 
