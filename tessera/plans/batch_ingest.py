@@ -51,6 +51,11 @@ def batch_rows(spark: SparkSession, tables: str) -> DataFrame:
     return bf.batch_images(bf.scan_batch_files(read_table(spark, tables, "batch_files")))
 
 
+def read_image_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled planar image rows scanned from the landed batch files on the executors (no table written)."""
+    return batch_rows(spark, tables)
+
+
 def read_label_names(spark: SparkSession, tables: str) -> DataFrame:
     """Class names from the batches.meta files beside the batch files."""
     return bf.label_names(read_table(spark, tables, "batch_files"))

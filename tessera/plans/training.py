@@ -59,6 +59,12 @@ def _keyed_gray(spark: SparkSession, tables: str) -> DataFrame:
     return ml.prepare(keyed_split(table))
 
 
+def to_feature_vector(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled gray feature rows as (image_id, label, ML vector of 1,024 features), the input MLlib reads."""
+    table = ft.labelled(uploads.build_gray_feature_table(spark, tables))
+    return ft.with_vectors(table.select("image_id", "label", "features"))
+
+
 def gray_forest_accuracy_pngs(spark: SparkSession, tables: str) -> DataFrame:
     """The standard job from PNG uploads: gray features, keyed 80/20 split, 10-tree forest."""
     data = _keyed_gray(spark, tables)

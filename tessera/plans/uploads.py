@@ -46,6 +46,12 @@ def to_grayscale(spark: SparkSession, tables: str) -> DataFrame:
     return g.select("image_id", "g.height", "g.width", "g.gray")
 
 
+def normalize_pixels(spark: SparkSession, tables: str) -> DataFrame:
+    """Luma of every decodable upload, any size, scaled to [0, 1] as n / 255.0 in double precision."""
+    gray = to_grayscale(spark, tables)
+    return gray.select("image_id", "height", "width", fx.scale_pixels("gray").alias("pixels"))
+
+
 def gray_feature_table(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """Write the gray feature table and its quarantine; return both."""
     uploads = ft.unique_uploads(_uploads(spark, tables), ["image_id", "label", "image_data"])

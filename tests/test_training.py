@@ -132,3 +132,10 @@ def test_gbt_one_vs_rest_predicts_highest_margin(spark):
     for row in scored:
         margins = row.rawPrediction.toArray()
         assert row.prediction == min(range(len(margins)), key=lambda k: (-margins[k], k))
+
+
+def test_to_feature_vector(spark, sf001, gray):
+    rows = {r.image_id: r for r in training.to_feature_vector(spark, sf001).collect()}
+    assert set(rows) == set(gray)
+    for i, r in rows.items():
+        assert r.features.size == 1024 and list(r.features.toArray()) == gray[i].features and r.label == gray[i].label

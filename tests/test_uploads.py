@@ -311,3 +311,13 @@ def test_rgb_feature_stats(spark, odd):
         assert stats[p].n == len(train)
         assert abs(stats[p].mean - m[:, p].mean()) < 1e-12
         assert abs(stats[p].stddev - m[:, p].std(ddof=1)) < 1e-9
+
+
+def test_normalize_pixels_any_size(spark, odd):
+    dec = decoded(odd)
+    rows = {r.image_id: r for r in uploads.normalize_pixels(spark, odd).collect()}
+    assert set(rows) == {i for i, v in dec.items() if v[1] == "ok"}
+    for i, r in rows.items():
+        _, _, h, w, c, d = dec[i]
+        assert (r.height, r.width) == (h, w)
+        assert r.pixels == [v / 255.0 for v in luma(d, c).tolist()]
