@@ -118,6 +118,26 @@ def train_test_overlap(spark: SparkSession, tables: str) -> DataFrame:
     return train.join(test, "digest").select("train_image_id", "test_image_id", "train_label", "test_label")
 
 
+def train_test_leakage(spark: SparkSession, tables: str) -> DataFrame:
+    """How many keyed test images have an identical copy in the training side.
+
+    One row: n_test, n_leaked (test images whose decoded content also occurs
+    among training images) and leaked_share.  A semi join on content digests
+    answers this without listing pairs, so a very common content costs one
+    row per image, not one per pair.
+    """
+    from tessera.operators.split import keyed_split
+
+    rows = keyed_split(eligible_gray(spark, tables))
+    train_digests = rows.where(F.col("split") == "train").select("digest").distinct()
+    test = rows.where(F.col("split") == "test").select("image_id", "digest")
+    leaked = test.join(train_digests, "digest", "left_semi").select("image_id").withColumn("leaked", F.lit(1))
+    flagged = test.join(leaked, "image_id", "left")
+    return flagged.agg(
+        F.count(F.lit(1)).alias("n_test"), F.coalesce(F.sum("leaked"), F.lit(0)).cast("long").alias("n_leaked")
+    ).withColumn("leaked_share", F.when(F.col("n_test") > 0, F.col("n_leaked") / F.col("n_test")))
+
+
 def channel_means_by_class(spark: SparkSession, tables: str) -> DataFrame:
     """Mean red, green and blue byte value per class over labelled 32x32 colour uploads."""
     s = upload_summaries(_uploads(spark, tables), ["label"], ["status", "height", "width", "channels", "sum_r", "sum_g", "sum_b"])

@@ -321,3 +321,15 @@ def test_normalize_pixels_any_size(spark, odd):
         _, _, h, w, c, d = dec[i]
         assert (r.height, r.width) == (h, w)
         assert r.pixels == [v / 255.0 for v in luma(d, c).tolist()]
+
+
+def test_train_test_leakage(spark, reuploaded):
+    dec = decoded(reuploaded)
+    eligible = {i: v for i, v in dec.items() if v[1] == "ok" and (v[2], v[3]) == (32, 32) and v[0]["label"] is not None and 0 <= v[0]["label"] <= 9}
+    train_contents = {v[2:] for i, v in eligible.items() if keyed_h(i) < KEYED_TRAIN_THRESHOLD}
+    test = [v for i, v in eligible.items() if keyed_h(i) >= KEYED_TRAIN_THRESHOLD]
+    r = uploads.train_test_leakage(spark, reuploaded).first()
+    assert r.n_test == len(test)
+    assert r.n_leaked == sum(1 for v in test if v[2:] in train_contents)
+    overlap_ids = {row.test_image_id for row in uploads.train_test_overlap(spark, reuploaded).collect()}
+    assert r.n_leaked == len(overlap_ids)
