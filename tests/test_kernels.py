@@ -48,7 +48,7 @@ def test_scaling_is_exact_division(images):
 
 
 def _filtered(rows: np.ndarray, ftypes, bpp: int) -> bytes:
-    """Encode rows with the given per-row filter types (straightforward reference encoder)."""
+    """Encode rows with the given per-row filter types (a plain pixel-by-pixel encoder)."""
     out = bytearray()
     prior = np.zeros(rows.shape[1], np.int64)
     for line, ft in zip(rows.astype(np.int64), ftypes):
