@@ -220,15 +220,24 @@ def _arrow_scan_schema() -> pa.Schema:
     )
 
 
+def relative_to(path, root: str):
+    """The part of a listed file path below ``root``.
+
+    Listed paths are fully qualified (scheme, absolute folder), so everything
+    up to the first occurrence of the root folder is removed; a folder name
+    repeated deeper in the tree is left alone.
+    """
+    tail = root.rstrip("/").split("://")[-1].removeprefix("file:").lstrip("/") + "/"
+    col = F.col(path) if isinstance(path, str) else path
+    return F.regexp_replace(col, "^.*?" + re.escape(tail), "")
+
+
 def read_landing(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """List a landing folder as binary-file rows with paths relative to ``root``."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(root)
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(prefix.split("://")[-1].lstrip("/")), "")
-    return df.withColumn("path", rel)
+    return reader.load(root).withColumn("path", relative_to("path", root))
 
 
 def _spread(files: DataFrame) -> DataFrame:

@@ -129,11 +129,9 @@ def ingest_landing_stream_to(spark: SparkSession, root: str, out: str, max_files
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     files = reader.load(root)
-    prefix = root.rstrip("/").split("://")[-1].removeprefix("file:") + "/"
 
     def scan(batch: DataFrame, batch_id: int) -> DataFrame:
-        rel = F.substring_index(F.col("path"), prefix, -1)
-        return bf.scan_batch_files(batch.withColumn("path", rel))
+        return bf.scan_batch_files(batch.withColumn("path", bf.relative_to("path", root)))
 
     run_available(files, _log_writer(f"{out}/log", scan), f"{out}/checkpoint", max_batches=max_batches)
     return _ingested(spark, out)

@@ -176,3 +176,10 @@ def test_landing_folder_scan_matches_table(spark, odd, tmp_path):
     )
     got = sorted((r.source, r.row_index, r.label, bytes(r.planar)) for r in bf.batch_images(bf.scan_batch_files(listed)).collect())
     assert got == sorted(brute_rows(odd))
+
+
+def test_relative_paths_cut_at_the_first_root(spark):
+    # made-up listing paths for the test, with the root's name repeated deeper down
+    df = spark.createDataFrame([("file:/data/x/a/x/data_batch_1",), ("file:/data/x/b/c",)], "path string")
+    got = [r.p for r in df.select(bf.relative_to("path", "/data/x").alias("p")).collect()]
+    assert got == ["a/x/data_batch_1", "b/c"]
