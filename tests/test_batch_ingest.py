@@ -183,3 +183,20 @@ def test_relative_paths_cut_at_the_first_root(spark):
     df = spark.createDataFrame([("file:/data/x/a/x/data_batch_1",), ("file:/data/x/b/c",)], "path string")
     got = [r.p for r in df.select(bf.relative_to("path", "/data/x").alias("p")).collect()]
     assert got == ["a/x/data_batch_1", "b/c"]
+
+
+def test_invalid_labels_exact(spark, odd):
+    want = set()
+    seen = set()
+    for r in pq.read_table(f"{odd}/png_images.parquet").to_pylist():
+        if r["image_id"] in seen:
+            continue
+        seen.add(r["image_id"])
+        lab = r["label"]
+        if lab is None or not 0 <= lab <= 9:
+            want.add(("upload", str(r["image_id"]), lab, "missing" if lab is None else "out_of_range"))
+    for source, i, lab, _ in brute_rows(odd):
+        if not 0 <= lab <= 9:
+            want.add(("batch", f"{source}#{i}", lab, "out_of_range"))
+    got = {(r.origin, r.ref, r.label, r.reason) for r in jobs.invalid_labels(spark, odd).collect()}
+    assert got == want
