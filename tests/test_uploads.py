@@ -333,3 +333,24 @@ def test_train_test_leakage(spark, reuploaded):
     assert r.n_leaked == sum(1 for v in test if v[2:] in train_contents)
     overlap_ids = {row.test_image_id for row in uploads.train_test_overlap(spark, reuploaded).collect()}
     assert r.n_leaked == len(overlap_ids)
+
+
+def test_random_split_and_sample_stay_within_bounds(spark):
+    """At sf0.1 the seeded split and sample stay within four standard deviations, overall and per class."""
+    import collections
+    import math
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = {r.image_id: r.label for r in uploads.eligible_gray(spark, tables, fields=()).collect()}
+    split = {r.image_id: r.split for r in datasets.split_dataset_random(spark, tables).collect()}
+    assert set(split) == set(labels)
+    n = len(labels)
+    n_test = sum(1 for s in split.values() if s == "test")
+    assert abs(n_test - 0.2 * n) <= 4 * math.sqrt(0.16 * n)
+    per_class = collections.Counter(labels.values())
+    test_per_class = collections.Counter(labels[i] for i, s in split.items() if s == "test")
+    for c, n_c in per_class.items():
+        assert abs(test_per_class[c] - 0.2 * n_c) <= 4 * math.sqrt(0.16 * n_c) + 1
+    kept = collections.Counter(r.label for r in datasets.stratified_sample_by_class(spark, tables).collect())
+    for c, n_c in per_class.items():
+        assert abs(kept[c] - 0.1 * n_c) <= 4 * math.sqrt(0.09 * n_c) + 1
