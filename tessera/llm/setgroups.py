@@ -19,9 +19,9 @@ from tessera.llm.tables import sized, stored
 from tessera.operators.components import connected_components
 
 
-def _linked(pairs: DataFrame, load: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, load: Callable[[DataFrame], DataFrame], percent: int, sieve: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The ``low, high`` pairs whose Jaccard similarity is at least ``percent``, checked on the whole sets."""
-    pairs = stored(pairs, "pairs")
+    pairs = stored(sieve(pairs), "pairs")
     ids = stored(pairs.select(F.explode(F.array("low", "high")).alias("id")).distinct(), "pairs")
     sets = stored(load(ids), "pairs")
     lows = stored(pairs.select(F.col("low").alias("id")).distinct(), "pairs")
@@ -33,7 +33,9 @@ def _linked(pairs: DataFrame, load: Callable[[DataFrame], DataFrame], percent: i
     return stored(tested.where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("low", "high"), "pairs")
 
 
-def group_similar(keyed: DataFrame, copies: DataFrame, load: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def group_similar(
+    keyed: DataFrame, copies: DataFrame, load: Callable[[DataFrame], DataFrame], percent: int, sieve: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
+) -> DataFrame:
     """``node, component`` for every set that is linked with another; the component is its smallest id.
 
     ``keyed`` is a written table of ``id, keys`` and ``held``.  ``keys`` are the set's keys.
@@ -42,6 +44,7 @@ def group_similar(keyed: DataFrame, copies: DataFrame, load: Callable[[DataFrame
     ``copies``, also written, links equal sets: ``id, first``, each but the first with the
     first.  Only first ones are compared.
     ``load`` takes a table of ``id`` and returns ``id, items``, the whole sets.
+    ``sieve`` may drop ``low, high`` pairs that are surely not similar before that.
     """
     rows = keyed.select("id", F.explode("keys").alias("key"))
     held = keyed.select("id", F.inline("held"))
@@ -52,7 +55,7 @@ def group_similar(keyed: DataFrame, copies: DataFrame, load: Callable[[DataFrame
         met = met.join(firsts, met[end] == firsts["id"], "left").withColumn(end, F.coalesce("first", end)).select("key", "low", "high")
     met = stored(met.where("low != high").select("key", F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")), "keys")
     equal = copies.select(F.col("first").alias("low"), F.col("id").alias("high"))
-    links = equal.unionByName(_linked(met.select("low", "high").distinct(), load, percent))
+    links = equal.unionByName(_linked(met.select("low", "high").distinct(), load, percent, sieve))
     groups = stored(connected_components(links, "low", "high"), "groups")
 
     def placed(table: DataFrame, column: str, name: str) -> DataFrame:
@@ -70,7 +73,7 @@ def group_similar(keyed: DataFrame, copies: DataFrame, load: Callable[[DataFrame
     others = members.join(main, "key").where("of != main").select("key", F.col("id").alias("other"), F.col("of").alias("other_of"))
     across = members.join(others, "key").where((F.col("of") != F.col("other_of")))
     pairs = across.select(F.least("id", "other").alias("low"), F.greatest("id", "other").alias("high")).distinct()
-    more = _linked(pairs.join(met.select("low", "high").distinct(), ["low", "high"], "left_anti"), load, percent)
+    more = _linked(pairs.join(met.select("low", "high").distinct(), ["low", "high"], "left_anti"), load, percent, sieve)
     if more.isEmpty():
         return groups
     return stored(connected_components(links.unionByName(more), "low", "high"), "groups")
