@@ -17,7 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Words that the dynamic programme closes; a longer gap is first narrowed by whole documents.
 GAP = 1 << 15
 #: Documents of one source and length that are ranked together.
-RANKED = 10_000
+RANKED = 500
 
 
 def count_words(documents: DataFrame) -> DataFrame:

@@ -67,6 +67,14 @@ def likeness(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def parity_sketch(items: str) -> Column:
+    """Whether an odd number of items falls in each cell of their range; about as many cells as items."""
+    words = F.greatest(F.lit(1), F.pow(F.lit(2), F.ceil(F.log2(F.size(items) / 64)))).cast("int")
+    return F.transform(F.sequence(F.lit(0), words - 1), lambda w: F.aggregate(
+        F.filter(items, lambda x: F.shiftright(x, 6).bitwiseAND(words - 1) == w), F.lit(0).cast("long"),
+        lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(63).cast("int")))))
+
+
 def _frequent(prints: DataFrame) -> list[int]:
     """Signatures that stand in many documents of a bounded sample; they steer cost, not results."""
     share = SAMPLED / max(1, prints.count())
@@ -81,8 +89,9 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     Documents are linked when at least ``percent`` of the signatures of both are
     shared.  A set can only match sets of similar length, so each one is keyed in
     the partition of its length, and in the next one if it is close to it.  Two
-    matching sets share one of the first ``n - percent * n + 1`` signatures in any
-    fixed order; here frequent signatures come last.  Rows without an id are left out.
+    matching sets share one of their first ``n - percent * n + 1`` signatures in any
+    fixed order; here frequent signatures come last, and half as many again are
+    sent, so that the most common ones can be given up.  Rows without an id are left out.
     """
     prints = stored(documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), signatures(F.col("text")).alias("items")), "spotsigs")
     common = _frequent(prints)
@@ -93,10 +102,14 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     rare = F.filter("items", lambda x: ~x.isin(common)) if common else F.col("items")
     often = F.filter("items", lambda x: x.isin(common)) if common else F.array().cast("array<long>")
-    kept = F.slice(F.concat(rare, often), 1, n - F.ceil(n * percent / 100).cast("int") + 1)
+    need = n - F.ceil(n * percent / 100).cast("int") + 2
     partition = F.floor(F.log(n.cast("double")) / F.log(F.lit(BAND)))
     reach = F.floor(F.log(n * 100 / percent + 1e-6) / F.log(F.lit(BAND)))
-    keys = F.flatten(F.transform(F.sequence(partition, reach), lambda p: F.transform("kept", lambda x: F.xxhash64(p, x))))
-    unique = prints.join(sized(copies.select("id")), "id", "left_anti")
-    keyed = unique.withColumn("kept", kept).select("id", keys.alias("keys"), F.array().cast("array<struct<key: bigint, low: bigint>>").alias("held"))
+    keys = F.flatten(F.transform(F.sequence(partition, reach), lambda p: F.transform(
+        "kept", lambda x: F.xxhash64(p, x).bitwiseAND(-2).bitwiseOR(p % 2))))
+    unique = prints.join(sized(copies.select("id")), "id", "left_anti").withColumn("need", need)
+    keyed = stored(unique.withColumn("kept", F.slice(F.concat(rare, often), F.lit(1), F.floor(F.col("need") * 1.5).cast("int"))).select(
+        "id", n.alias("n"), parity_sketch("items").alias("sketch"), keys.alias("keys"),
+        F.transform(F.array(F.lit(0), F.lit(1)), lambda _: F.greatest(F.size("kept") - F.col("need"), F.lit(0))).alias("spare"),
+        F.array().cast("array<struct<key: bigint, low: bigint>>").alias("held")), "spotsigs")
     return group_similar(keyed, copies, lambda ids: prints.join(sized(ids), "id"), percent)
