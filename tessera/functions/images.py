@@ -212,7 +212,8 @@ def decode_summary(image_data) -> Column:
 
 def decode_gray(image_data) -> Column:
     """struct<status, height, width, channels, gray>: PNG bytes straight to luma bytes."""
-    return _decode_gray_udf(_col(image_data))
+    # Spark repeats a deterministic UDF for every filter on its result.
+    return _decode_gray_udf.asNondeterministic()(_col(image_data))
 
 
 def to_grayscale(channels, data) -> Column:
@@ -251,7 +252,7 @@ def _features_only_udf(mode: str, height: int, width: int):
 
 def png_features(image_data, mode: str = "gray", height: int = HEIGHT, width: int = WIDTH) -> Column:
     """array<double> model features of PNG bytes; null when the image does not qualify."""
-    return _features_only_udf(mode, height, width)(_col(image_data))
+    return _features_only_udf(mode, height, width).asNondeterministic()(_col(image_data))
 
 
 def image_udf(fn, returns: str = "binary", shape: tuple[int, int, int] = (CHANNELS, HEIGHT, WIDTH), batched: bool = False):

@@ -76,10 +76,11 @@ def _parse(blob: bytes):
     return width, height, depth, colour, interlace, b"".join(idat)
 
 
-def _inflate(stream: bytes) -> bytes:
+def _inflate(stream: bytes, length: int) -> bytes:
+    """Inflate a stream that must hold ``length`` bytes; a longer one is given up after one byte more."""
     d = zlib.decompressobj()
     try:
-        out = d.decompress(stream)
+        out = d.decompress(stream, length + 1)
     except zlib.error as exc:
         raise _Corrupt("deflate") from exc
     if not d.eof:
@@ -166,12 +167,12 @@ def decode_grouped(blobs):
             continue
         try:
             w, h, depth, colour, interlace, stream = _parse(bytes(blob))
-            raw = _inflate(stream)
             bpp_bits = depth * _COLOUR_CHANNELS[colour]
             if interlace:
                 expected = _adam7_length(w, h, bpp_bits)
             else:
                 expected = h * (1 + (w * bpp_bits + 7) // 8)
+            raw = _inflate(stream, expected)
             if len(raw) != expected:
                 raise _Corrupt("decompressed length")
         except _Corrupt:

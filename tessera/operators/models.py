@@ -81,14 +81,15 @@ def naive_bayes(smoothing: float = 1.0) -> NaiveBayes:
 def estimator_for(family: str, num_trees=None, max_depth=None, max_iter=None, reg_param=None, seed=None) -> Estimator | None:
     """An estimator for a normalised family name; null settings take the family's defaults."""
     seed = 42 if seed is None else int(seed)
+    max_depth = 5 if max_depth is None else int(max_depth)
     if family == "random_forest":
-        return random_forest(num_trees or 20, max_depth or 5, seed)
+        return random_forest(num_trees or 20, max_depth, seed)
     if family == "logistic_regression":
         return logistic_regression(max_iter or 100, 0.0 if reg_param is None else float(reg_param))
     if family == "gbt_one_vs_rest":
-        return gbt_one_vs_rest(max_iter or 20, max_depth or 5, seed)
+        return gbt_one_vs_rest(max_iter or 20, max_depth, seed)
     if family == "decision_tree":
-        return decision_tree(max_depth or 5, seed)
+        return decision_tree(max_depth, seed)
     if family == "naive_bayes":
         return naive_bayes()
     return None

@@ -72,11 +72,17 @@ FROM ex
 """
 
 
-def upsert_image_batches_into(current: DataFrame | None, deliveries: DataFrame, path: str) -> DataFrame:
-    """Merge ``deliveries`` into ``current`` and write the new table version to ``path``."""
-    merged = dv.merge_deliveries(current, deliveries)
-    merged.write.mode("errorifexists").parquet(path)
-    return deliveries.sparkSession.read.parquet(path)
+def upsert_image_batches_into(previous: str | None, deliveries: DataFrame, path: str) -> DataFrame:
+    """Merge ``deliveries`` into the table version at ``previous`` and write the new version to ``path``.
+
+    A version holds the current ``rows`` and the ``applied`` deliveries, so that
+    merging in any order, or again, gives the same rows.
+    """
+    read = deliveries.sparkSession.read.parquet
+    current, applied = (read(f"{previous}/rows"), read(f"{previous}/applied")) if previous else (None, None)
+    dv.merge_deliveries(current, deliveries, applied=applied).write.mode("errorifexists").parquet(f"{path}/rows")
+    dv.applied_deliveries(applied, deliveries).write.mode("errorifexists").parquet(f"{path}/applied")
+    return read(f"{path}/rows")
 
 
 def upsert_image_batches(spark: SparkSession, tables: str) -> DataFrame:

@@ -99,7 +99,8 @@ def score_unlabelled_images(spark: SparkSession, tables: str) -> DataFrame:
     """Train on all labelled uploads, save the model, score every unlabelled upload."""
     root = work_dir(spark, "score_unlabelled_images")
     model = train_scoring_pipeline(ft.labelled(uploads.build_gray_feature_table(spark, tables)), f"{root}/model")
-    pending = ft.unique_uploads(read_table(spark, tables, "png_images"), ["image_id", "label", "image_data"]).where(F.col("label").isNull())
+    unlabelled = read_table(spark, tables, "png_images").where(F.col("label").isNull())
+    pending = ft.unique_uploads(unlabelled, ["image_id", "label", "image_data"])
     score_uploads(model, pending).write.mode("errorifexists").parquet(f"{root}/scores")
     return spark.read.parquet(f"{root}/scores")
 

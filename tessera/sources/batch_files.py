@@ -150,7 +150,7 @@ def validate_batch(content: bytes):
     """Return (status, reason, data, labels) for one batch file's bytes.
 
     Reasons are checked in this order: ``unsafe_pickle``, ``unreadable``,
-    ``missing_key``, ``bad_shape``, ``label_count``.
+    ``missing_key``, ``bad_shape``, ``label_count``, ``label_range`` (a label of more than 64 bits).
     """
     if any(g not in ALLOWED_GLOBALS for g in named_globals(content)):
         return "rejected", "unsafe_pickle", None, None
@@ -171,6 +171,8 @@ def validate_batch(content: bytes):
         return "rejected", "label_count", None, None
     if len(labels) != data.shape[0] or not all(_is_int(x) for x in labels):
         return "rejected", "label_count", None, None
+    if not all(-(1 << 63) <= int(x) < 1 << 63 for x in labels):
+        return "rejected", "label_range", None, None
     return "ok", None, data, labels
 
 
@@ -240,24 +242,17 @@ def read_landing(spark: SparkSession, root: str, glob: str | None = None) -> Dat
     return reader.load(root).withColumn("path", relative_to("path", root))
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Give each file its own task when the listing sits in fewer partitions than cores."""
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores, "path")
-    return files
-
-
-def scan_batch_files(files: DataFrame) -> DataFrame:
+def scan_batch_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Parse every listed file once into file records and image records.
 
     Output schema: record ('file' or 'image'), source (the path), status
     ('ok', 'rejected', 'not_batch'), reason, n_rows, row_index, label,
     planar.  Each file gives one 'file' record; each row of a valid batch
-    gives one 'image' record.
+    gives one 'image' record.  Files are parsed in the partitions they come in,
+    or spread over ``partitions`` tasks.
     """
-    return _spread(files.select("path", "content")).mapInArrow(_scan_partition, SCAN_SCHEMA)
+    files = files.select("path", "content")
+    return (files.repartition(partitions, "path") if partitions else files).mapInArrow(_scan_partition, SCAN_SCHEMA)
 
 
 def batch_images(scan: DataFrame) -> DataFrame:
@@ -281,7 +276,7 @@ def _labels_partition(batches):
         for i, path in enumerate(paths):
             try:
                 obj = safe_load(contents[i].as_py())
-                labels = [int(x) for x in obj[b"labels"]]
+                labels = pa.array([int(x) for x in obj[b"labels"]], pa.int64()).to_pylist()
             except Exception:
                 continue
             out_paths.append(path)
@@ -292,7 +287,7 @@ def _labels_partition(batches):
 def batch_labels(files: DataFrame) -> DataFrame:
     """Labels of each batch file that loads under the allow-list and holds ``b'labels'``."""
     batches = files.where(F.col("path").rlike(BATCH_NAME_SQL)).select("path", "content")
-    return _spread(batches).mapInArrow(_labels_partition, LABELS_SCHEMA)
+    return batches.mapInArrow(_labels_partition, LABELS_SCHEMA)
 
 
 def _meta_partition(batches):

@@ -127,17 +127,31 @@ def delivery_rows(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def merge_deliveries(current: DataFrame | None, deliveries: DataFrame, planar_bytes: int = PLANAR_BYTES) -> DataFrame:
+def applied_deliveries(applied: DataFrame | None, deliveries: DataFrame, planar_bytes: int = PLANAR_BYTES) -> DataFrame:
+    """source, batch_id, arrived_at of the newest valid delivery of each source, those without images included."""
+    known = newest_valid(deliveries, planar_bytes).select("source", "batch_id", "arrived_at")
+    if applied is not None:
+        known = known.unionByName(applied)
+    newest = known.groupBy("source").agg(F.max(F.struct("arrived_at", "batch_id")).alias("w"))
+    return newest.select("source", "w.batch_id", "w.arrived_at")
+
+
+def merge_deliveries(
+    current: DataFrame | None, deliveries: DataFrame, planar_bytes: int = PLANAR_BYTES, applied: DataFrame | None = None
+) -> DataFrame:
     """Merge new deliveries into a current image table keyed by (source, row_index).
 
     For every source the newest valid delivery, among those already applied
-    (as recorded in ``current``) and the new ones, supplies all of the
-    source's rows; positions the winner lacks disappear.  The result does not
+    and the new ones, supplies all of the source's rows; positions the winner
+    lacks disappear.  ``applied`` records what was applied before
+    (``applied_deliveries``).  ``current`` alone cannot tell, since a delivery
+    without images leaves no rows.  The result does not
     depend on the order in which deliveries are merged.
     """
     candidates = newest_valid(deliveries, planar_bytes).withColumn("from_current", F.lit(False))
     if current is not None:
-        applied = current.select("source", "batch_id", "arrived_at").dropDuplicates(["source"])
+        if applied is None:
+            applied = current.select("source", "batch_id", "arrived_at").dropDuplicates(["source"])
         candidates = candidates.unionByName(applied.withColumn("from_current", F.lit(True)))
     winners = candidates.groupBy("source").agg(
         F.max(F.struct("arrived_at", "batch_id", "from_current")).alias("w")

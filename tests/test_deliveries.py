@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,9 +43,9 @@ def test_upsert_in_steps_equals_all_at_once(spark, odd, tmp_path):
     ids = sorted(r.batch_id for r in deliveries.select("batch_id").collect())
     late_first = deliveries.where(F.col("batch_id") >= ids[len(ids) // 2])
     early = deliveries.where(F.col("batch_id") < ids[len(ids) // 2])
-    step1 = jobs.upsert_image_batches_into(None, late_first, str(tmp_path / "v1"))
-    step2 = jobs.upsert_image_batches_into(step1, early, str(tmp_path / "v2"))
-    again = jobs.upsert_image_batches_into(step2, deliveries, str(tmp_path / "v3"))
+    jobs.upsert_image_batches_into(None, late_first, str(tmp_path / "v1"))
+    step2 = jobs.upsert_image_batches_into(str(tmp_path / "v1"), early, str(tmp_path / "v2"))
+    again = jobs.upsert_image_batches_into(str(tmp_path / "v2"), deliveries, str(tmp_path / "v3"))
     whole = dv.merge_deliveries(None, deliveries)
     key = ["source", "row_index", "batch_id", "label", "planar"]
     want = sorted(tuple(r) for r in whole.select(*key).collect())
@@ -59,3 +61,14 @@ def test_explode_never_pads(spark):
     )
     out = sorted(tuple(r) for r in dv.explode_batches(df).collect())
     assert out == [(3, "s/c", 0, 4, b"z"), (3, "s/c", 1, None, None)]
+
+
+def test_an_empty_newest_delivery_is_remembered(spark, tmp_path):
+    # made-up deliveries: the newer one of the same source has no images
+    schema = "batch_id long, source string, arrived_at timestamp, data array<binary>, labels array<bigint>"
+    old = spark.createDataFrame([(1, "s/a", datetime(2026, 3, 1), [b"x" * 3072], [1])], schema)
+    new = spark.createDataFrame([(2, "s/a", datetime(2026, 3, 2), [], [])], schema)
+    jobs.upsert_image_batches_into(None, new, str(tmp_path / "v1"))
+    assert jobs.upsert_image_batches_into(str(tmp_path / "v1"), old, str(tmp_path / "v2")).count() == 0
+    assert jobs.upsert_image_batches_into(None, old, str(tmp_path / "w1")).count() == 1
+    assert jobs.upsert_image_batches_into(str(tmp_path / "w1"), new, str(tmp_path / "w2")).count() == 0

@@ -168,3 +168,24 @@ def test_luma_and_decode_agree_with_pillow():
     buf = io.BytesIO()
     Image.fromarray(rgb, "RGB").save(buf, format="PNG")
     assert png.decode_many([buf.getvalue()])[4][0] == rgb.tobytes()
+
+
+def test_png_that_inflates_past_its_size_is_corrupt():
+    import struct
+    import zlib
+
+    from tessera.functions import png
+
+    # a made-up file that declares one pixel and holds ten million bytes
+    header = struct.pack(">IIBBBBB", 1, 1, 8, 2, 0, 0, 0)
+    blob = b"\x89PNG\r\n\x1a\n" + png._chunk(b"IHDR", header) + png._chunk(b"IDAT", zlib.compress(bytes(10_000_000))) + png._chunk(b"IEND", b"")
+    assert png.decode_many([blob])[0] == ["corrupt"]
+
+
+def test_label_above_64_bits_rejects_its_file():
+    import pickle
+
+    from tessera.sources.batch_files import validate_batch
+
+    content = pickle.dumps({b"data": np.zeros((1, 3072), np.uint8), b"labels": [1 << 70]}, protocol=4)
+    assert validate_batch(content)[:2] == ("rejected", "label_range")
