@@ -20,26 +20,30 @@ from tessera.llm.tables import sized, stored
 from tessera.operators.components import connected_components
 
 
-def _sieved(pairs: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
-    """Drop ``low, high`` pairs whose sizes or parity sketches already differ too much."""
-    sketches = keyed.select("id", F.struct("n", "sketch").alias("s"))
-    for end in ("low", "high"):
-        pairs = pairs.join(sketches.withColumnRenamed("s", f"{end}_s").withColumnRenamed("id", end), end)
-    a, b, words = F.col("low_s.sketch"), F.col("high_s.sketch"), F.least(F.size("low_s.sketch"), F.size("high_s.sketch"))
+def _sketches(keyed: DataFrame, name: str, sketch: str) -> DataFrame:
+    """Size and parity sketch of every set, under the given column names."""
+    return keyed.select(F.col("id").alias(name), F.struct("n", "sketch").alias(sketch))
+
+
+def _may_match(one: str, other: str, percent: int) -> Column:
+    """False if the sizes or parity sketches of two sets already differ too much."""
+    a, b = F.col(f"{one}.sketch"), F.col(f"{other}.sketch")
+    words = F.least(F.size(a), F.size(b))
     xor = lambda x, y: x.bitwiseXOR(y)
 
     def fold(sketch: Column) -> Column:
         return F.when(F.size(sketch) > words, F.zip_with(F.slice(sketch, F.lit(1), words), F.slice(sketch, words + 1, words), xor)).otherwise(sketch)
 
     differ = F.aggregate(F.zip_with(fold(a), fold(b), xor), F.lit(0), lambda n, x: n + F.bit_count(x))
-    sizes = F.col("low_s.n"), F.col("high_s.n")
+    sizes = F.col(f"{one}.n"), F.col(f"{other}.n")
     close = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
-    return pairs.where(close & (differ * (100 + percent) <= (100 - percent) * (sizes[0] + sizes[1]))).select("low", "high")
+    return close & (differ * (100 + percent) <= (100 - percent) * (sizes[0] + sizes[1]))
 
 
 def _linked(pairs: DataFrame, keyed: DataFrame, load: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The ``low, high`` pairs whose Jaccard similarity is at least ``percent``, checked on the whole sets."""
-    pairs = stored(_sieved(pairs, keyed, percent), "pairs")
+    known = pairs.join(_sketches(keyed, "low", "a"), "low").join(_sketches(keyed, "high", "b"), "high")
+    pairs = stored(known.where(_may_match("a", "b", percent)).select("low", "high"), "pairs")
     ids = stored(pairs.select(F.explode(F.array("low", "high")).alias("id")).distinct(), "pairs")
     sets = stored(load(ids), "pairs")
     lows = stored(pairs.select(F.col("low").alias("id")).distinct(), "pairs")
@@ -101,7 +105,11 @@ def group_similar(keyed: DataFrame, copies: DataFrame, load: Callable[[DataFrame
     if others.isEmpty():
         return groups
     keys = sized(stored(others.select("key").distinct(), "keys"))
-    across = placed(members.join(keys, "key"), "id", "of").join(others, "key").where("of != other_of and (of = main or id < other)")
+    others = others.join(_sketches(keyed, "other", "b"), "other")
+    rest = placed(members.join(keys, "key"), "id", "of").join(_sketches(keyed, "id", "a"), "id")
+    # The sketches are compared within the join, so pairs that cannot match are never made.
+    apart = (F.col("of") != F.col("other_of")) & ((F.col("of") == F.col("main")) | (F.col("id") < F.col("other")))
+    across = rest.alias("m").join(others.alias("o"), (F.col("m.key") == F.col("o.key")) & apart & _may_match("a", "b", percent))
     pairs = across.select(F.least("id", "other").alias("low"), F.greatest("id", "other").alias("high")).distinct()
     more = _linked(pairs.join(met.select("low", "high").distinct(), ["low", "high"], "left_anti"), keyed, load, percent)
     if more.isEmpty():
