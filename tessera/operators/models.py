@@ -18,10 +18,11 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.metrics import overall_accuracy
+from tessera.session import work_dir
 
 FEATURES, LABEL = "features", "label_index"
 
@@ -131,3 +132,20 @@ def softmax_objective(model, train: DataFrame, reg_param: float) -> DataFrame:
     probs = score(model, train)
     loss = F.avg(-F.log(F.greatest(F.get(F.col("probability"), F.col(LABEL).cast("int")), F.lit(1e-300))))
     return probs.agg((loss + F.lit(penalty)).alias("train_objective"))
+
+
+def split_importances(forest: Model) -> DataFrame:
+    """``position, importance`` of every feature that a fitted forest splits on.
+
+    A feature's importance is the impurity decrease of its splits, weighted by the
+    training rows at each split, summed over all trees and divided by the sum of all
+    features.  MLlib's own ``featureImportances`` gives every tree the same weight instead.
+    """
+    spark = SparkSession.active()
+    path = work_dir(spark, "forest") + "/model"
+    forest.write().save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("nodeData.*").where("leftChild >= 0")
+    decrease = F.col("gain") * F.aggregate("impurityStats", F.lit(0.0), lambda total, n: total + n)
+    summed = nodes.groupBy(F.col("split.featureIndex").alias("position")).agg(F.sum(decrease).alias("decrease"))
+    total = summed.agg(F.sum("decrease")).first()[0]
+    return summed.select("position", (F.col("decrease") / F.lit(total)).alias("importance"))

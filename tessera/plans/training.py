@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import images as fx
@@ -220,10 +220,10 @@ def forest_feature_importance(spark: SparkSession, tables: str, top: int = 20) -
     """The pixel positions that matter most to the standard gray forest."""
     data = _keyed_gray(spark, tables)
     model = ml.random_forest(10, 5, 42).fit(data.where(F.col("split") == "train"))
-    weights = model.featureImportances.toArray()
-    ranked = sorted(((float(w), p) for p, w in enumerate(weights) if w > 0), key=lambda t: (-t[0], t[1]))[:top]
-    rows = [(p, p % 32, p // 32, w, k + 1) for k, (w, p) in enumerate(ranked)]
-    return spark.createDataFrame(rows, "position int, x int, y int, importance double, rank int")
+    best = ml.split_importances(model).where("importance > 0").orderBy(F.desc("importance"), "position").limit(top)
+    # At most one row for each of the 1,024 positions is ranked.
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "position"))
+    return best.select("position", (F.col("position") % 32).alias("x"), F.floor(F.col("position") / 32).cast("int").alias("y"), "importance", rank.alias("rank"))
 
 
 def forest_test_predictions(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,6 +2,8 @@ import collections
 import hashlib
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import KEYED_TRAIN_THRESHOLD
@@ -139,3 +141,18 @@ def test_to_feature_vector(spark, sf001, gray):
     assert set(rows) == set(gray)
     for i, r in rows.items():
         assert r.features.size == 1024 and list(r.features.toArray()) == gray[i].features and r.label == gray[i].label
+
+
+def test_split_importances_weigh_splits_by_their_rows(spark):
+    rows = [(float(i % 4), Vectors.dense([i % 4, i % 7, i % 2])) for i in range(200)]
+    data = spark.createDataFrame(rows, ["label", "features"])
+
+    def fitted(trees):
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=3, seed=5, featureSubsetStrategy="onethird").fit(data)
+        return forest, {r.position: r.importance for r in ml.split_importances(forest).collect()}
+
+    one, found = fitted(1)
+    assert found == pytest.approx({k: w for k, w in enumerate(one.featureImportances.toArray()) if w > 0})
+    several, found = fitted(4)
+    assert sum(found.values()) == pytest.approx(1)
+    assert found != pytest.approx({k: w for k, w in enumerate(several.featureImportances.toArray()) if w > 0})
