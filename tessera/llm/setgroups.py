@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import sized, stored
 from tessera.operators.components import connected_components
 
+#: How many of its keys a set carries, to tell under which key it meets another one first.
+CARRIED = 16
+
 
 def _sketches(keyed: DataFrame, name: str, sketch: str) -> DataFrame:
     """Size and parity sketch of every set, under the given column names."""
@@ -105,11 +108,15 @@ def group_similar(keyed: DataFrame, copies: DataFrame, load: Callable[[DataFrame
     if others.isEmpty():
         return groups
     keys = sized(stored(others.select("key").distinct(), "keys"))
-    others = others.join(_sketches(keyed, "other", "b"), "other")
-    rest = placed(members.join(keys, "key"), "id", "of").join(_sketches(keyed, "id", "a"), "id")
+    left = stored(members.join(keys, "key").select("key", "id"), "keys")
+    carried = stored(left.groupBy("id").agg(F.slice(F.sort_array(F.collect_list("key")), 1, CARRIED).alias("carried")), "keys")
+    others = others.join(_sketches(keyed, "other", "b"), "other").join(carried.withColumnRenamed("id", "other"), "other")
+    rest = placed(left, "id", "of").join(_sketches(keyed, "id", "a"), "id").join(carried, "id")
+    # Two sets that share many keys are compared under the first one that both carry, or under all if they carry none in common.
+    first = F.coalesce(F.array_min(F.array_intersect("m.carried", "o.carried")), F.col("m.key")) == F.col("m.key")
     # The sketches are compared within the join, so pairs that cannot match are never made.
     apart = (F.col("of") != F.col("other_of")) & ((F.col("of") == F.col("main")) | (F.col("id") < F.col("other")))
-    across = rest.alias("m").join(others.alias("o"), (F.col("m.key") == F.col("o.key")) & apart & _may_match("a", "b", percent))
+    across = rest.alias("m").join(others.alias("o"), (F.col("m.key") == F.col("o.key")) & apart & first & _may_match("a", "b", percent))
     pairs = across.select(F.least("id", "other").alias("low"), F.greatest("id", "other").alias("high")).distinct()
     more = _linked(pairs.join(met.select("low", "high").distinct(), ["low", "high"], "left_anti"), keyed, load, percent)
     if more.isEmpty():
