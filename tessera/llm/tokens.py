@@ -32,6 +32,8 @@ from tessera.session import work_dir
 _MARK = " \x01 "
 _JOINED = 50
 _KNOWN = 1_000_000
+#: Groups of joined words that are encoded at once, and words whose ids are looked up at once.
+_GROUPS, _LOOKED_UP = 200, 1 << 18
 NO_ID = -(1 << 63)
 
 
@@ -73,7 +75,8 @@ class WordEncoder:
             (marked if len(mark) != 1 or "\x01" in word else plain).append(word)
         groups = [plain[i : i + _JOINED] for i in range(0, len(plain), _JOINED)]
         parts, sizes = [], []
-        for ids in self._encode([_MARK.join(g) for g in groups]):
+        encoded = (ids for k in range(0, len(groups), _GROUPS) for ids in self._encode([_MARK.join(g) for g in groups[k : k + _GROUPS]]))
+        for ids in encoded:
             ids = np.array(ids, np.uint32)
             marks = np.flatnonzero(ids == mark[0])
             sizes.append(np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1)
@@ -95,10 +98,13 @@ class WordEncoder:
         if len(new):
             self._learn(new)
         code = pc.index_in(words.dictionary, value_set=self.known).to_numpy(zero_copy_only=False)[words.indices.to_numpy()]
-        sizes = self.starts[code + 1] - self.starts[code]
-        ends = np.cumsum(sizes)
-        ids = self.pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[code] - ends + sizes, sizes)]
-        return ids, np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        ends = np.zeros(len(code) + 1, np.int64)
+        np.cumsum(np.diff(self.starts)[code], out=ends[1:])
+        ids = np.empty(ends[-1], np.uint32)
+        for a in range(0, len(code), _LOOKED_UP):
+            some, at = code[a : a + _LOOKED_UP], ends[a : a + _LOOKED_UP + 1]
+            ids[at[0] : at[-1]] = self.pool[np.arange(at[0], at[-1]) + np.repeat(self.starts[some] - at[:-1], np.diff(at))]
+        return ids, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
