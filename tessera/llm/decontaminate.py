@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import sliced
 from tessera.llm.words import byte_class, shingle_hashes, shingle_set, word_hashes
 
 SHINGLE = 5
@@ -90,7 +91,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, containment: float =
         shared = spark.sparkContext.broadcast(index)
 
         def search(batches, shared=shared):
-            for batch in batches:
+            for batch in sliced(batches):
                 hits = shared.value.search(batch.column("text").cast(pa.binary()).to_pylist())
                 ids = batch.column("doc_id").take(pa.array([h[0] for h in hits], pa.int64()))
                 yield pa.record_batch({
@@ -108,7 +109,7 @@ def drop_leaking(documents: DataFrame, benchmark: DataFrame, containment: float
         shared = documents.sparkSession.sparkContext.broadcast(index)
 
         def clean(batches, shared=shared):
-            for batch in batches:
+            for batch in sliced(batches):
                 keep = np.ones(batch.num_rows, bool)
                 keep[[h[0] for h in shared.value.search(batch.column("text").cast(pa.binary()).to_pylist())]] = False
                 yield batch.filter(pa.array(keep))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,15 @@ from tessera.session import work_dir
 
 #: Rows up to which a written table of small rows may be broadcast.
 BROADCAST_ROWS = 500_000
+#: Rows of a batch whose words are in memory at once.
+SLICE = 1000
+
+
+def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, in batches of at most ``SLICE`` rows."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE):
+            yield batch.slice(at, SLICE)
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
