@@ -135,6 +135,22 @@ def test_repeated_passages_go_once(spark):
     assert all("".join(linechunks.split_chunks(t)) == t for t in texts if t is not None)
 
 
+@pytest.mark.parametrize("lines", [1, 2, 3, 4, 5, 6])
+def test_short_repeated_passages_go_whole(spark, lines):
+    passage = "\n".join(prose(200 + k, 60 // lines + 1) + "." for k in range(lines))
+    inside = " ".join(prose(210 + k, 12) + "." for k in range(5))
+    around = [[prose(220 + 2 * k + j, 15) + "." for j in range(2)] for k in range(6)]
+    texts = ["\n".join([a, passage, b]) for a, b in around[:3]] + [" ".join([a, inside, b]) for a, b in around[3:]]
+    got = [r.text for r in linechunks.drop_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], *("\n".join(x) for x in around[1:3]), texts[3], *(" ".join(x) for x in around[4:])]
+
+
+def test_a_passage_does_not_repeat_itself_by_overlap(spark):
+    texts = ["la la\nla la\nla la", "one line\nof its own", None]
+    got = linechunks.drop_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.text, r.removed_chars) for r in got] == [(t, 0) for t in texts]
+
+
 def test_captures_follow_the_list_of_their_day(spark):
     day = lambda d: datetime(2025, 1, d)
     entries = spark.createDataFrame([("bad.example", "spam", day(2), True), ("bad.example", "spam", day(5), False), (None, "x", day(1), True)],
