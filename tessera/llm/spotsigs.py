@@ -3,6 +3,8 @@
 Common words such as "the" or "der" stand evenly in running prose and rarely in
 menus and other page furniture.  Each one, with the next two content words,
 makes a signature, and a document's fingerprint is its set of signatures.
+Tables, lists and texts in other languages have few common words or none; there
+every word starts a chain.
 Similar sets are found within partitions by set length, through the rarest
 fifth of each set, and compared by their Jaccard similarity.  All steps are
 built-in expressions and joins.
@@ -25,6 +27,8 @@ ANCHORS = sorted(set((
     "al como con de del el en es la las lo los no para por que se su un una y"
 ).split()))
 
+#: With fewer chains than this, or less than one in so many words, common words say too little about a text.
+FEWEST, SPARSE = 3, 16
 #: Set lengths of one partition differ by this factor at most.
 BAND = 2.0
 #: Documents that are read to find frequent signatures, and in how many of them such a signature stands.
@@ -35,9 +39,9 @@ _BITS = (1 << 40) - 1
 def signatures(text: Column) -> Column:
     """A text's sorted distinct signatures, as 40-bit numbers.
 
-    The text's first two words are a signature too, so that a text without common
-    words has one.  A text without words, null or empty, is one signature of its
-    own characters.
+    The text's first two words are a signature too.  A text with few chains, also for
+    its length, has all runs of three words as signatures instead; a shorter one is one
+    run.  A text without words, null or empty, is one signature of its own characters.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -49,7 +53,10 @@ def signatures(text: Column) -> Column:
         found = F.transform(spots, lambda i: F.xxhash64(
             F.get(words, i), F.get(words, i + 1), F.coalesce(*[content(i + k) for k in range(2, 6)])).bitwiseAND(_BITS))
         start = F.xxhash64(F.get(words, F.lit(0)), F.get(words, F.lit(1))).bitwiseAND(_BITS)
-        return F.when(F.size(words) > 0, F.sort_array(F.array_distinct(F.concat(F.array(start), found))))
+        runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0))), lambda i: F.xxhash64(
+            F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(_BITS))
+        chosen = F.transform(F.array(found), lambda x: F.when((F.size(x) < FEWEST) | (F.size(x) * SPARSE < F.size(words)), runs).otherwise(F.concat(F.array(start), x)))[0]
+        return F.when(F.size(words) > 0, F.sort_array(F.array_distinct(chosen)))
 
     # The words are bound to a variable, so that they are split once for each text.
     found = F.transform(F.array(words_of(text)), chains)[0]

@@ -64,6 +64,16 @@ def test_spotsig_groups_equal_brute_force(spark, texts):
     assert {i: found.get(i, i) for i in sets} == components(sets, 80)
 
 
+def test_texts_without_common_words_are_compared_whole(spark):
+    header, rows = "name price stock ", [prose(k, 60) for k in (300, 301)]
+    # made-up tables: one header over different rows, then a copy with another first word, and a few common words in a long list
+    texts = [header + rows[0], header + rows[1], "title price stock " + rows[0], "the list " + prose(302, 200), "the list " + prose(303, 200)]
+    sets = {r.doc_id: set(r.s) for r in table(spark, texts).select("doc_id", spotsigs.signatures(F.col("text")).alias("s")).collect()}
+    like = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert like(0, 1) < 0.1 and like(3, 4) < 0.1 and like(0, 2) > 0.9
+    assert {r.node: r.component for r in spotsigs.similar_documents(table(spark, texts)).collect() if r.node != r.component} == {2: 0}
+
+
 def test_next_text_wraps_around(spark):
     rows = spark.createDataFrame([(7, "c"), (-3, "a"), (5, None)], "doc_id long, text string")
     got = {r.doc_id: r.next_text for r in neighbours.with_next_text(rows).collect()}
