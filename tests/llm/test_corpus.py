@@ -180,3 +180,10 @@ def test_pipeline_keeps_clean_documents(spark, texts):
     assert kept == set(range(len(texts))) - {1, 2, 3, 4, 5, 6, 7, 9}
     mixed = steps.take_mix(spark, readable, "")
     assert mixed.columns == documents.columns and mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 3
+
+
+def test_pipeline_keeps_texts_when_no_language_is_known(spark):
+    import corpus_pipeline as steps
+
+    documents = table(spark, [prose(1), None, "", "12 !", "\u00fc", "\u6587"], lang=None)
+    assert {r.doc_id for r in steps.keep_readable(spark, documents, "").collect()} == {0, 4, 5}
