@@ -187,3 +187,14 @@ def test_pipeline_keeps_texts_when_no_language_is_known(spark):
 
     documents = table(spark, [prose(1), None, "", "12 !", "\u00fc", "\u6587"], lang=None)
     assert {r.doc_id for r in steps.keep_readable(spark, documents, "").collect()} == {0, 4, 5}
+
+
+def test_pipeline_keeps_one_of_repeated_rows_and_of_copies_without_id(spark):
+    import corpus_pipeline as steps
+
+    near = prose(2).replace(prose(2).split()[0], "changed", 1)
+    rows = [(1, prose(1)), (1, prose(1)), (1, prose(3)), (2, prose(2)), (None, near), (None, prose(4)), (None, prose(4)), (None, prose(5))]
+    documents = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    kept = steps.keep_one_of_each_group(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, prose(1)), (1, prose(3)), (2, prose(2)), (0, prose(4)), (0, prose(5))])
