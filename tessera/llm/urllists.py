@@ -15,12 +15,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """``pattern, category, since, until``: when each pattern was listed.
 
     ``entries`` holds ``pattern, category, changed_at`` and ``listed`` (true: put on
-    the list, false: taken off).  An entry holds from ``changed_at`` until the
+    the list, false: taken off).  A pattern is a domain, or a host with a path; case
+    and a final slash do not count.  An entry holds from ``changed_at`` until the
     next change of the same pattern and category; ``until`` is null while it still
     holds.  Of changes at the same time, taking off wins.  Rows with a null in
     pattern, time or ``listed`` are left out.
     """
-    changes = entries.select(F.lower("pattern").alias("pattern"), "category", "changed_at", "listed").dropna(subset=["pattern", "changed_at", "listed"])
+    changes = entries.select(F.regexp_replace(F.lower("pattern"), "/+$", "").alias("pattern"), "category", "changed_at", "listed").dropna(subset=["pattern", "changed_at", "listed"])
     changes = changes.groupBy("pattern", "category", "changed_at").agg(F.min("listed").alias("listed"))
     order = Window.partitionBy("pattern", "category").orderBy("changed_at")
     return changes.withColumn("until", F.lead("changed_at").over(order)).where("listed").select("pattern", "category", F.col("changed_at").alias("since"), "until")
@@ -33,11 +34,15 @@ def host_of(url: Column) -> Column:
 
 
 def patterns_of(url: Column) -> Column:
-    """What may list a URL: its host, every parent domain, and the host with the first part of its path."""
-    labels = F.split(host_of(url), r"\.")
+    """What may list a URL: its host, every parent domain, and the host with each beginning of its path, up to the whole URL with its query."""
+    host = host_of(url)
+    labels = F.split(host, r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    first = F.regexp_extract(url, r"://[^/?#]*/([^/?#]+)", 1)
-    return F.when(host_of(url).isNotNull(), F.concat(parents, F.when(first != "", F.array(F.concat(host_of(url), F.lit("/"), F.lower(first)))).otherwise(F.array().cast("array<string>"))))
+    parts = F.array_remove(F.split(F.lower(F.regexp_extract(url, r"://[^/?#]*/([^?#]*)", 1)), "/"), "")
+    paths = F.transform(parts, lambda _, k: F.concat_ws("/", host, F.slice(parts, F.lit(1), k + 1)))
+    query = F.lower(F.regexp_extract(url, r"^[^?#]*(\?[^#]+)", 1))
+    whole = F.when(query != "", F.array(F.concat(F.concat_ws("/", host, parts), query))).otherwise(F.array().cast("array<string>"))
+    return F.when(host.isNotNull(), F.concat(parents, paths, whole))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:

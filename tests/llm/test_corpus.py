@@ -170,6 +170,17 @@ def test_captures_follow_the_list_of_their_day(spark):
     assert {r.page_id for r in urllists.judge_captures(captures, entries).where("blocked").collect()} == {2}
 
 
+def test_captures_match_every_beginning_of_their_path(spark):
+    day = datetime(2025, 1, 1)
+    # made-up list and captures
+    listed = ["a.example/x/y", "b.example/x/y/z.html", "c.example/p?id=1", "D.example/x/y/", "e.example"]
+    entries = spark.createDataFrame([(p, "spam", day, True) for p in listed], "pattern string, category string, changed_at timestamp, listed boolean")
+    urls = {"http://a.example/x/y/z": "a.example/x/y", "http://a.example/x/yy": None, "http://a.example/x": None, "https://b.example/X/y/z.html?q#f": "b.example/x/y/z.html",
+            "http://c.example/p?id=1#top": "c.example/p?id=1", "http://c.example/p?id=2": None, "http://d.example/x/y": "d.example/x/y", "http://www.e.example/": "e.example"}
+    captures = spark.createDataFrame([(u, day) for u in urls], "url string, fetched_at timestamp")
+    assert {r.url: r.matched for r in urllists.judge_captures(captures, entries).collect()} == urls
+
+
 def test_pipeline_keeps_clean_documents(spark, texts):
     import corpus_pipeline as steps
 
