@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tessera.llm.tables import sliced
 from tessera.llm.words import mix
 
 BITS = 16
@@ -51,7 +52,7 @@ def _buckets(text: str) -> Iterator[np.ndarray]:
 
 def _count_grams(batches):
     """Counts of each language's buckets in a batch of labelled texts."""
-    for batch in batches:
+    for batch in sliced(batches):
         counts: dict[str, np.ndarray] = {}
         for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True):
             row = counts.setdefault(lang, np.zeros(1 << BITS, np.int64))
@@ -104,11 +105,12 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     of the input with these two names are replaced; all others are kept.
     """
     kept = documents.drop("lang_pred", "score")
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.priors, model.weights))
 
     def score(batches):
-        for batch in batches:
-            found = [classify(text, shared.value) for text in batch.column("text").to_pylist()]
+        learned = LanguageModel(*shared.value)
+        for batch in sliced(batches):
+            found = [classify(text, learned) for text in batch.column("text").to_pylist()]
             columns = [*batch.columns, pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
 

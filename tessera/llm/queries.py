@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, language, licenses, linechunks, mixing, neighbours, shinglejoin, spotsigs, tokens, toxicity
+from tessera.llm import alignment, centroids, decontaminate, kmergraph, language, licenses, linechunks, mixing, neighbours, shinglejoin, spotsigs, tokens, toxicity
 from tessera.llm.tables import sized, stored
 from tessera.session import read_table
 
@@ -107,3 +107,22 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", spotsigs.as_string(F.col("own")).alias("fingerprint"), spotsigs.as_string(F.col("changed")).alias("edited_fingerprint"),
         spotsigs.likeness(F.col("own"), F.col("changed")).alias("near_edited"), spotsigs.likeness(F.col("own"), F.col("following")).alias("near_next"),
         F.coalesce("component", "doc_id").alias("class_id"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's nearest of 40 centroids after five rounds of k-means, in whole numbers."""
+    return centroids.cluster(centroids.integer_vectors(read_table(spark, tables, "embeddings")))
+
+
+def without_repeated_words(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without sequences of 13 words that an earlier document has."""
+    kept = kmergraph.drop_repeated_words(read_table(spark, tables, "documents").select("doc_id", "text"))
+    text = F.coalesce("text", F.lit(""))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(text.cast("binary"), 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer overlap in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    documents = read_table(spark, tables, "documents")
+    return alignment.align_tokenizers(documents, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))

@@ -27,11 +27,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import sliced
 from tessera.session import work_dir
 
 _MARK = " \x01 "
 _JOINED = 50
-_KNOWN = 1_000_000
+_KNOWN = 300_000
 #: Groups of joined words that are encoded at once, and words whose ids are looked up at once.
 _GROUPS, _LOOKED_UP = 200, 1 << 18
 NO_ID = -(1 << 63)
@@ -41,7 +42,7 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     It is for tokenizers that drop white space and never join what it parts,
-    and gives the same ids as encoding whole texts.  It keeps up to a million
+    and gives the same ids as encoding whole texts.  It keeps up to 300,000
     known words for the next texts.
     """
 
@@ -49,12 +50,6 @@ class WordEncoder:
         self.tokenizer = tokenizer
         self._forget()
 
-    def __getstate__(self) -> dict:
-        return {"tokenizer": self.tokenizer}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__init__(state["tokenizer"])
-
     def _forget(self) -> None:
         self.known = pa.array([], pa.large_string())
         self.starts, self.pool, self._made = np.zeros(1, np.int64), np.zeros(0, np.uint32), getattr(self, "_made", None)
@@ -125,16 +120,17 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, vocabulary:
     """
     spark = documents.sparkSession
     folder = folder or work_dir(spark, "tokens")
-    encoder = spark.sparkContext.broadcast(WordEncoder(tokenizer))
+    shared = spark.sparkContext.broadcast(tokenizer)
     width = 2 if vocabulary <= 1 << 16 else 4
 
     def write(batches):
+        encoder = WordEncoder(shared.value)
         store, top = _open(folder)
         store.create_dir(top, recursive=True)
         name, docs, offsets, size = uuid.uuid4().hex, [], [np.zeros(1, np.int64)], 0
         with store.open_output_stream(f"{top}/{name}.ids") as out:
-            for batch in batches:
-                ids, bounds = encoder.value.encode(batch.column("text"))
+            for batch in sliced(batches):
+                ids, bounds = encoder.encode(batch.column("text"))
                 ends = np.insert(ids, bounds[1:], end_id)
                 out.write(ends.astype(f"<u{width}").tobytes())
                 offsets.append(size + bounds[1:] + np.arange(1, len(bounds)))
