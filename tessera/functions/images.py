@@ -106,6 +106,15 @@ def _planar_udf(kind: str, plane: int):
     return planar_kernel
 
 
+@lru_cache(maxsize=None)
+def _png_udf(kind: str, height: int, width: int, channels: int):
+    @arrow_udf(BinaryType())
+    def convert(data: pa.Array) -> pa.Array:
+        return kernels.planar_png(data, height, width, channels) if kind == "encode" else kernels.png_planar(data, height, width)
+
+    return convert
+
+
 @lru_cache(maxsize=None)
 def _invert_udf(size: int):
     @arrow_udf(BinaryType())
@@ -195,11 +204,6 @@ def planar_checksums(planar, height: int = HEIGHT, width: int = WIDTH) -> Column
     return _planar_udf("checksums", height * width)(_col(planar))
 
 
-def invert_bytes(planar, size: int = HEIGHT * WIDTH * CHANNELS) -> Column:
-    """Photographic negative: each byte v becomes 255 - v."""
-    return _invert_udf(size)(_col(planar))
-
-
 def decode_png(image_data) -> Column:
     """struct<status, height, width, channels, data> decoded from PNG bytes."""
     return _decode_udf(_col(image_data))
@@ -226,6 +230,17 @@ def encode_png(data, height, width, channels) -> Column:
     return _encode_udf(_col(data), _col(height), _col(width), _col(channels))
 
 
+def planar_png(planar, height: int = HEIGHT, width: int = WIDTH, channels: int = CHANNELS) -> Column:
+    """PNG bytes of a planar image, in one Python crossing."""
+    return _png_udf("encode", height, width, channels)(_col(planar))
+
+
+def png_planar(image_data, height: int = HEIGHT, width: int = WIDTH) -> Column:
+    """Planar bytes of a PNG that holds an RGB image of this size; null for others."""
+    # Spark repeats a deterministic UDF for every filter on its result.
+    return _png_udf("decode", height, width, CHANNELS).asNondeterministic()(_col(image_data))
+
+
 def featurize_png(image_data, mode: str = "gray", height: int = HEIGHT, width: int = WIDTH) -> Column:
     """Decode, check size and featurize PNG bytes in one Python crossing.
 

@@ -245,6 +245,26 @@ def scale_bytes(arr: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offs - offs[0], type=pa.int32()), values, mask=mask)
 
 
+def planar_png(planar: pa.Array, height: int, width: int, channels: int) -> pa.Array:
+    """PNG bytes of channel-major images; null for other sizes."""
+    m, valid = fixed_matrix(planar, height * width * channels)
+    pixels = m.reshape(-1, channels, height * width).transpose(0, 2, 1)
+    out = np.full(len(valid), None, dtype=object)
+    out[valid] = [png.encode(image.tobytes(), height, width, channels) for image in pixels]
+    return pa.array(out.tolist(), pa.binary())
+
+
+def png_planar(blobs: pa.Array, height: int, width: int) -> pa.Array:
+    """Channel-major bytes of the PNGs that decode to RGB images of this size; null for others."""
+    status, groups = png.decode_grouped(blobs.to_pylist())
+    valid = np.zeros(len(status), bool)
+    out = np.zeros((len(status), 3 * height * width), np.uint8)
+    at, pixels = groups.get((height, width, 3), (np.zeros(0, np.int64), np.zeros((0, height, width * 3), np.uint8)))
+    out[at] = pixels.reshape(-1, height * width, 3).transpose(0, 2, 1).reshape(-1, 3 * height * width)
+    valid[at] = True
+    return binary_from_matrix(out[valid], valid)
+
+
 def encode_images(data: pa.Array, height: pa.Array, width: pa.Array, channels: pa.Array) -> pa.Array:
     out = []
     for d, h, w, c in zip(data.to_pylist(), height.to_pylist(), width.to_pylist(), channels.to_pylist()):

@@ -7,10 +7,12 @@ stand in one document only are dropped by a bitmap of fixed size.
 
 Neighbouring edges with the same seed form a path without a branch, and a path
 travels as one row.  Equal paths of all documents are compacted into one, which
-knows its source, the document with the smallest id.  Only edges that also lie
-on another path, where copies begin, end or differ, are joined one by one.
-Joined back to the documents, a path is checked against its source by a
-second, independent hash, and tells which of its windows stand in an earlier document.
+knows its source, the document with the smallest id.  Where a seed lies on several
+paths the graph branches: copies begin, end or differ there.  Only the edges of these
+paths are joined one by one.  Joined back to the documents, each path tells which of
+its windows stand in an earlier document.
+
+A path is known by two independent hashes, of 64 and 32 bits, and so is an edge.
 """
 
 from __future__ import annotations
@@ -21,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tessera.llm.tables import sliced, stored
+from tessera.llm.tables import discard, sliced, stored
 from tessera.llm.words import mix, shingle_hashes, word_hashes
+from tessera.session import work_dir
 
 #: Words of the shingles that are a window's seeds.
 SEED = 7
@@ -66,6 +69,22 @@ def row_key() -> Column:
     return F.xxhash64("text")
 
 
+def seed_bitmap(seeds: DataFrame) -> np.ndarray:
+    """A bitmap with a bit for the upper ``FILTER_BITS`` bits of each ``seed``, a signed 32-bit integer."""
+    bit = F.shiftrightunsigned("seed", 32 - FILTER_BITS).cast("long") + 1
+    maps = seeds.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    found = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for row in maps.toLocalIterator():
+        at = (row["block"] - 1) * 4096
+        found[at : at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)[: len(found) - at]
+    return found
+
+
+def _in_bitmap(filled: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    bit = seeds.view(np.uint32) >> np.uint32(32 - FILTER_BITS)
+    return filled[bit >> np.uint32(3)] >> (bit & np.uint32(7)).astype(np.uint8) & 1 != 0
+
+
 def repeated_seeds(documents: DataFrame, size: int) -> np.ndarray:
     """A bitmap of the seeds that stand in two or more documents.
 
@@ -73,34 +92,27 @@ def repeated_seeds(documents: DataFrame, size: int) -> np.ndarray:
     largest document that has it, so a seed of very many documents stays small.
     """
     def collect(batches):
-        for batch in batches:
-            for part in sliced([batch]):
-                text, _, _, seeds = _windows(_texts(part), size)
-                doc = part.column("doc").to_numpy()[text]
-                new = np.flatnonzero((np.diff(seeds, prepend=seeds[:1] + np.uint64(1)) != 0) | (np.diff(text, prepend=-1) != 0))
-                seeds, doc = seeds[new], doc[new]
-                order = np.lexsort((doc, seeds))
-                seeds, doc = seeds[order], doc[order]
-                edge = np.diff(seeds, prepend=seeds[:1] + np.uint64(1)) != 0
-                first, last = np.flatnonzero(edge), np.flatnonzero(np.append(edge[1:], np.ones(min(1, len(edge)), bool)))
-                last = last[doc[last] != doc[first]]
-                sent = np.concatenate([first, last])
-                yield pa.record_batch({"seed": (seeds[sent] >> np.uint64(1)).view(np.int64), "doc": doc[sent]})
+        for batch in sliced(batches):
+            text, _, _, seeds = _windows(_texts(batch), size)
+            doc = batch.column("doc").to_numpy()[text]
+            new = np.flatnonzero((np.diff(seeds, prepend=seeds[:1] + np.uint64(1)) != 0) | (np.diff(text, prepend=-1) != 0))
+            seeds, doc = seeds[new], doc[new]
+            order = np.lexsort((doc, seeds))
+            seeds, doc = seeds[order], doc[order]
+            edge = np.diff(seeds, prepend=seeds[:1] + np.uint64(1)) != 0
+            first, last = np.flatnonzero(edge), np.flatnonzero(np.append(edge[1:], np.ones(min(1, len(edge)), bool)))
+            last = last[doc[last] != doc[first]]
+            sent = np.concatenate([first, last])
+            yield pa.record_batch({"seed": seeds[sent].view(np.int64), "doc": doc[sent]})
 
     # Nearly all seeds are new, so they are dealt out before they are counted.
     seeds = _named(documents).select("doc", "text").mapInArrow(collect, "seed long, doc long").repartition("seed")
     shared = seeds.groupBy("seed").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    bit = F.shiftright("seed", 63 - FILTER_BITS) + 1
-    maps = shared.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    found = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for row in maps.toLocalIterator():
-        at = (row["block"] - 1) * 4096
-        found[at : at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)[: len(found) - at]
-    return found
+    return seed_bitmap(shared.select(F.shiftright("seed", 32).cast("int").alias("seed")))
 
 
 def find_paths(documents: DataFrame, size: int) -> DataFrame:
-    """``path, check, doc, row, start, n, edges`` of all paths whose seed is repeated.
+    """``path, seed, doc, row, start, n, edges`` of all paths whose seed is repeated.
 
     A path has at most eight edges.  Within a slice of documents only the first of
     equal paths carries its edges.
@@ -108,11 +120,10 @@ def find_paths(documents: DataFrame, size: int) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(repeated_seeds(documents, size))
 
     def collect(batches):
-        filled = shared.value
         for batch in sliced(batches):
             text, start, edges, seeds = _windows(_texts(batch), size)
-            bit = seeds >> np.uint64(64 - FILTER_BITS)
-            kept = filled[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 != 0
+            seeds = (seeds >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            kept = _in_bitmap(shared.value, seeds)
             text, start, edges, seeds = text[kept], start[kept], edges[kept], seeds[kept]
             new = np.ones(len(edges), bool)
             new[1:] = (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1) | (seeds[1:] != seeds[:-1])
@@ -120,8 +131,8 @@ def find_paths(documents: DataFrame, size: int) -> DataFrame:
             place = np.arange(len(edges)) - np.repeat(run, np.diff(np.append(run, len(edges))))
             first = np.flatnonzero(place % 8 == 0)
             n = np.diff(np.append(first, len(edges)))
-            salted = edges + (place % 8).astype(np.uint64) * np.uint64(0xA24BAED4963EE407)
-            path, check = (np.add.reduceat(x, first) if len(first) else np.zeros(0, np.uint64) for x in (mix(salted), mix(salted ^ np.uint64(0x9FB21C651E98DF25))))
+            salted = mix(edges + (place % 8).astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
+            path = np.add.reduceat(salted, first) if len(first) else salted
             doc = batch.column("doc").to_numpy()[text[first]]
             order = np.lexsort((doc, path))
             told = np.zeros(len(path), bool)
@@ -129,10 +140,21 @@ def find_paths(documents: DataFrame, size: int) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum(np.where(told, n, 0))])
             carried = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(edges[np.repeat(told, n)].view(np.int64)), mask=pa.array(~told))
             yield pa.record_batch({
-                "path": path.view(np.int64), "check": check.view(np.int64), "doc": doc, "row": batch.column("row").to_numpy()[text[first]],
-                "start": start[first], "n": n, "edges": carried})
+                "path": path.view(np.int64), "seed": seeds[first], "doc": doc, "row": batch.column("row").to_numpy()[text[first]],
+                "start": pa.array(start[first], pa.int32()), "n": pa.array(n, pa.int32()), "edges": carried})
+
+    return _named(documents).mapInArrow(collect, "path long, seed int, doc long, row long, start int, n int, edges array<long>")
+
+
+def _with_seeds(rows: DataFrame, filled: np.ndarray, inside: bool = True) -> DataFrame:
+    """The rows whose ``seed`` is in a bitmap, or the others."""
+    shared = rows.sparkSession.sparkContext.broadcast(filled)
+
+    def choose(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_in_bitmap(shared.value, batch.column("seed").to_numpy()) == inside))
 
-    return _named(documents).mapInArrow(collect, "path long, check long, doc long, row long, start long, n long, edges array<long>")
+    return rows.mapInArrow(choose, rows.schema)
 
 
 def repeated_windows(documents: DataFrame, size: int = 13) -> DataFrame:
@@ -141,17 +163,27 @@ def repeated_windows(documents: DataFrame, size: int = 13) -> DataFrame:
     ``spans`` lists ``start, windows``: a bit is set in ``windows`` for each such
     window, the lowest bit for the one that begins with word ``start``.
     """
-    paths = stored(find_paths(documents, size), "paths")
-    source = F.min(F.struct("doc", "check")).alias("source")
-    compact = stored(paths.groupBy("path").agg(source, F.max("doc").alias("last"), F.max("edges").alias("edges")), "paths")
-    edges = compact.select("path", F.col("source.doc").alias("doc"), F.posexplode("edges").alias("place", "edge"))
-    branches = edges.groupBy("edge").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("edge", "first")
-    earlier = edges.join(branches, "edge").where("first < doc").groupBy("path").agg(F.bit_or(F.expr("shiftleft(1, place)")).alias("earlier"))
-    told = compact.join(earlier, "path", "left").where("earlier is not null or last > source.doc").select("path", "source", F.coalesce("earlier", F.lit(0)).alias("earlier"))
-    copied = (F.col("doc") > F.col("source.doc")) & (F.col("check") == F.col("source.check"))
-    windows = F.when(copied, F.expr("shiftleft(1, cast(n as int)) - 1")).otherwise(F.col("earlier"))
-    found = paths.select("path", "check", "doc", "row", "start", "n").join(told, "path").select("doc", "row", F.col("start").cast("int"), windows.alias("windows"))
-    return found.where("windows != 0").groupBy("doc", "row").agg(F.collect_set(F.struct("start", "windows")).alias("spans"))
+    spark, key = documents.sparkSession, ["path", "seed"]
+    folder = work_dir(spark, "paths")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    paths = written(find_paths(documents, size), "paths")
+    compact = written(paths.groupBy(key).agg(F.min("doc").alias("source"), F.max("doc").alias("last")), "compact")
+    branching = compact.groupBy("seed").count().where("count > 1").select("seed")
+    told = _with_seeds(paths.where("edges is not null").select(*key, "doc", "edges"), seed_bitmap(branching))
+    edges = told.groupBy(key).agg(F.min("doc").alias("source"), F.max("edges").alias("edges")).select(*key, "source", F.posexplode("edges").alias("place", "edge"))
+    edges = written(edges, "edges")
+    crossing = edges.groupBy("edge", "seed").agg(F.min("source").alias("first"), F.max("source").alias("last")).where("first < last").select("edge", "seed", "first")
+    earlier = edges.join(crossing, ["edge", "seed"]).where("first < source").groupBy(key).agg(F.bit_or(F.expr("shiftleft(1, place)")).alias("earlier"))
+    repeated = compact.join(earlier, key, "left").where("earlier is not null or last > source").select(*key, "source", F.coalesce("earlier", F.lit(0)).alias("earlier"))
+    windows = F.when(F.col("doc") > F.col("source"), F.expr("shiftleft(1, n) - 1")).otherwise(F.col("earlier"))
+    found = paths.select(*key, "doc", "row", "start", "n").join(repeated, key).select("doc", "row", "start", windows.alias("windows"))
+    spans = stored(found.where("windows != 0").groupBy("doc", "row").agg(F.collect_set(F.struct("start", "windows")).alias("spans")), "spans")
+    discard(spark, folder)
+    return spans
 
 
 def kept_words(text: bytes, spans: list[dict[str, int]], size: int, block: int = 1 << 20) -> tuple[bytes, int, int]:
@@ -188,7 +220,12 @@ def drop_repeated_words(documents: DataFrame, size: int = 13) -> DataFrame:
     names = [c for c in documents.columns if c not in ("n_words", "n_removed")]
     others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in names if c != "text"]).alias("others")
     found = repeated_windows(documents.select("doc_id", "text"), size)
-    marked = documents.select(order_of("doc_id").alias("doc"), row_key().alias("row"), "text", others).join(found, ["doc", "row"], "left").select("others", "text", "spans")
+    # Only documents that lose words are moved to where their spans are.
+    half = F.shiftright("row", 32).cast("int").alias("seed")
+    keyed = documents.select(order_of("doc_id").alias("doc"), row_key().alias("row"), "text", others).select("*", half)
+    filled, columns = seed_bitmap(found.select(half)), ["others", "text", "spans"]
+    whole = _with_seeds(keyed, filled, inside=False).withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType))
+    marked = _with_seeds(keyed, filled).join(found, ["doc", "row"], "left").select(columns).unionByName(whole.select(columns))
 
     def cut(batches):
         for batch in sliced(batches):

@@ -90,3 +90,17 @@ class PngFeaturizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadabl
     def _transform(self, dataset: DataFrame) -> DataFrame:
         feats = fx.png_features(self.getInputCol(), self.getMode())
         return dataset.withColumn(self.getOutputCol(), F.when(feats.isNotNull(), array_to_vector(feats)))
+
+
+class PlanarFeaturizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage turning raw planar RGB bytes into the 1,024 luma features of a model; null for other sizes."""
+
+    @keyword_only
+    def __init__(self, inputCol: str = "planar", outputCol: str = "features"):
+        super().__init__()
+        self._setDefault(inputCol="planar", outputCol="features")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        pixels = fx.planar_gray_features(self.getInputCol())
+        return dataset.withColumn(self.getOutputCol(), F.when(pixels.isNotNull(), array_to_vector(pixels)))

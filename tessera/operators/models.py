@@ -8,6 +8,9 @@ aggregations rather than driver-side numbers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -15,6 +18,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     NaiveBayes,
     OneVsRest,
+    OneVsRestModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -65,10 +69,38 @@ def logistic_regression(max_iter: int = 100, reg_param: float = 0.0) -> Logistic
     )
 
 
+def in_threads(tasks: list[Callable], parallelism: int) -> list:
+    """Results of several fits that run at the same time, in order.
+
+    Each runs in a plain thread with its own copy of Spark's local properties.
+    MLlib's own parallel tuning hands one copy to all of its threads, where one fit
+    may clear a value that another is about to read.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
+class OneVsRestInThreads(OneVsRest):
+    """MLlib's one-vs-rest, with the class models fitted by ``in_threads``."""
+
+    def _fit(self, dataset: DataFrame) -> OneVsRestModel:
+        label, features, binary = self.getLabelCol(), self.getFeaturesCol(), "is_class"
+        data = dataset.select(label, features).persist()
+        classes = int(data.agg(F.max(label)).first()[0]) + 1
+        columns = {self.getClassifier().labelCol: binary, self.getClassifier().featuresCol: features}
+
+        def fit(k: int):
+            return lambda: self.getClassifier().fit(data.withColumn(binary, (F.col(label) == k).cast("double")), columns)
+
+        models = in_threads([fit(k) for k in range(classes)], self.getParallelism())
+        data.unpersist()
+        return self._copyValues(OneVsRestModel(models=models))
+
+
 def gbt_one_vs_rest(max_iter: int = 20, max_depth: int = 5, seed: int = 42, parallelism: int = 10) -> OneVsRest:
     """One boosted-tree binary model per class; the highest margin wins (ties: smaller class)."""
     gbt = GBTClassifier(maxIter=max_iter, maxDepth=max_depth, seed=seed)
-    return OneVsRest(classifier=gbt, featuresCol=FEATURES, labelCol=LABEL, parallelism=parallelism)
+    return OneVsRestInThreads(classifier=gbt, featuresCol=FEATURES, labelCol=LABEL, parallelism=parallelism)
 
 
 def decision_tree(max_depth: int = 5, seed: int = 42) -> DecisionTreeClassifier:

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import images as fx
+from tessera.operators import featurize as ft
 from tessera.operators.io import write_partitioned
 from tessera.session import read_table, work_dir
 from tessera.sources import batch_files as bf
+from tessera.sources.export import write_batch_files
 
 
 def ingest_batch_files_to(files: DataFrame, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -43,12 +45,12 @@ def ingest_batch_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def batch_file_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Per landed file: ok, not_batch or rejected (with the first failing rule)."""
-    return bf.batch_file_report(bf.scan_batch_files(read_table(spark, tables, "batch_files")))
+    return bf.batch_file_report(bf.scan_batch_files(read_table(spark, tables, "batch_files"), records=("file",)))
 
 
-def batch_rows(spark: SparkSession, tables: str) -> DataFrame:
+def batch_rows(spark: SparkSession, tables: str, pixels: bool = True) -> DataFrame:
     """Image rows of all valid batch files, computed without writing a table."""
-    return bf.batch_images(bf.scan_batch_files(read_table(spark, tables, "batch_files")))
+    return bf.batch_images(bf.scan_batch_files(read_table(spark, tables, "batch_files"), records=("image",), pixels=pixels))
 
 
 def read_image_batches(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,14 +110,7 @@ def map_images_invert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def encode_png_table_of(rows: DataFrame) -> DataFrame:
-    img = fx.planar_to_interleaved("planar")
-    staged = rows.select("source", "row_index", "label", img.alias("img"))
-    return staged.select(
-        "source",
-        "row_index",
-        "label",
-        fx.encode_png("img.data", "img.height", "img.width", "img.channels").alias("image_data"),
-    )
+    return rows.select("source", "row_index", "label", fx.planar_png("planar").alias("image_data"))
 
 
 def encode_png_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,7 +127,7 @@ def invalid_labels(spark: SparkSession, tables: str) -> DataFrame:
         .dropDuplicates(["image_id"])
         .select(F.lit("upload").alias("origin"), F.col("image_id").cast("string").alias("ref"), "label", reason.alias("reason"))
     )
-    batches = batch_rows(spark, tables).select(
+    batches = batch_rows(spark, tables, pixels=False).select(
         F.lit("batch").alias("origin"),
         F.concat("source", F.lit("#"), F.col("row_index").cast("string")).alias("ref"),
         "label",
@@ -163,5 +158,12 @@ def batch_label_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    counts = batch_rows(spark, tables).groupBy("source", "label").agg(F.count(F.lit(1)).alias("n"))
+    counts = batch_rows(spark, tables, pixels=False).groupBy("source", "label").agg(F.count(F.lit(1)).alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("source")))
+
+
+def export_batch_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled colour uploads written as batch files of 250 images, in order of id."""
+    rows = ft.unique_uploads(read_table(spark, tables, "png_images"), ["image_id", "label", "image_data"])
+    planar = ft.labelled(rows).select("image_id", "label", fx.png_planar("image_data").alias("planar")).where("planar is not null")
+    return write_batch_files(planar, work_dir(spark, "export_batch_files"))

@@ -8,10 +8,14 @@ tests run them in DuckDB and compare.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.keys import KEYED_TRAIN_THRESHOLD, keyed_hash
 from tessera.operators import metrics
+from tessera.operators.models import in_threads
+from tessera.operators.union import union_all
 from tessera.session import read_table, work_dir
 from tessera.sources.predictions import current_scorings, latest_scorings
 
@@ -437,3 +441,34 @@ def score_drift_by_source(spark: SparkSession, tables: str) -> DataFrame:
     return out.withColumn("drift", F.col("share") - F.col("run_share")).select(
         "run_id", "source", "class", "n", "n_source", "share", "run_share", "drift"
     )
+
+
+def calibrate(scorings: DataFrame) -> DataFrame:
+    """Add ``calibrated_confidence`` to a stored table of ``run_id, role, confidence, correct``.
+
+    For each run, isotonic regression on the rows of role ``fit`` gives the non-decreasing function of
+    confidence with the least squared error.  Runs without such rows get null.  One fit for each run.
+    """
+    runs = [r["run_id"] for r in scorings.select("run_id").distinct().collect()]
+    known = {r["run_id"] for r in scorings.where("role = 'fit'").select("run_id").distinct().collect()}
+    regression = IsotonicRegression(featuresCol="confidence", labelCol="correct", predictionCol="calibrated_confidence")
+    fit = lambda run: lambda: regression.fit(scorings.where((F.col("run_id") == run) & (F.col("role") == "fit")).select("confidence", "correct"))
+    fitted = sorted(known)
+    models = dict(zip(fitted, in_threads([fit(run) for run in fitted], 4), strict=True))
+    parts = [models[run].transform(scorings.where(F.col("run_id") == run)) for run in runs if run in models]
+    rest = scorings.where(~F.col("run_id").isin(fitted)) if fitted else scorings
+    return union_all([*parts, rest.withColumn("calibrated_confidence", F.lit(None).cast("double"))])
+
+
+def calibrated_confidence(spark: SparkSession, tables: str) -> DataFrame:
+    """Each current scoring's confidence, corrected by held-out scorings of the same run."""
+    path = work_dir(spark, "calibrated_confidence")
+    current = latest_scorings(read_table(spark, tables, "predictions"), columns=["label", "prediction", "probability"])
+    h = keyed_hash("image_id")
+    held = F.coalesce(F.col("label").between(0, 9), F.lit(False)) & (h >= KEYED_TRAIN_THRESHOLD)
+    role = F.when(held, F.when(h % 2 == 0, "fit").otherwise("test")).otherwise("apply")
+    correct = F.coalesce((F.col("prediction") == F.col("label")).cast("double"), F.lit(0.0))
+    rows = current.where("prediction is not null and probability is not null").select(
+        "run_id", "image_id", role.alias("role"), F.array_max("probability").alias("confidence"), correct.alias("correct"))
+    rows.write.parquet(path)
+    return calibrate(spark.read.parquet(path)).select("run_id", "image_id", "role", "confidence", "calibrated_confidence")

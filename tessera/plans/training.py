@@ -10,10 +10,10 @@ hash rules before any fit.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +21,12 @@ from tessera.functions import images as fx
 from tessera.functions.keys import KEYED_TRAIN_THRESHOLD, uniform
 from tessera.operators import featurize as ft
 from tessera.operators import models as ml
+from tessera.operators import patches
 from tessera.operators.split import keyed_split
 from tessera.plans import batch_ingest, uploads
 from tessera.plans.model_quality import normalised_family
 from tessera.session import read_table, work_dir
+from tessera.sources import batch_files as bf
 
 
 def _batch_features(spark: SparkSession, tables: str, mode: str) -> DataFrame:
@@ -122,8 +124,6 @@ def compare_model_settings(spark: SparkSession, tables: str, parallelism: int =
     each fit itself a distributed job.  The list of runs is small and
     bounded by the settings table.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     runs = read_table(spark, tables, "model_runs").withColumn("family_norm", normalised_family()).collect()
     tables_by_kind = {}
     splits = {}
@@ -149,8 +149,7 @@ def compare_model_settings(spark: SparkSession, tables: str, parallelism: int =
         row = ml.fit_and_evaluate(est, train, test).first()
         return (run.run_id, run.family_norm, row.n_train, row.n_test, row.accuracy if row.n_test else None)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(fit_one, jobs))
+    results = ml.in_threads([partial(fit_one, job) for job in jobs], parallelism)
     return spark.createDataFrame(results, "run_id bigint, family string, n_train bigint, n_test bigint, accuracy double")
 
 
@@ -163,19 +162,20 @@ def cross_validate_forest(spark: SparkSession, tables: str, folds: int = 3) -> D
     data = _keyed_gray(spark, tables)
     train = data.where(F.col("split") == "train").withColumn("fold", _fold_column(42, folds))
     test = data.where(F.col("split") == "test")
-    rf = ml.random_forest(10, 5, 42)
-    grid = ParamGridBuilder().addGrid(rf.numTrees, [10, 30]).addGrid(rf.maxDepth, [5, 8]).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol=ml.LABEL, predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", parallelism=4, seed=42)
-    fitted = cv.fit(train)
-    metrics = list(fitted.avgMetrics)
-    best = min(range(len(grid)), key=lambda i: (-metrics[i], grid[i][rf.numTrees], grid[i][rf.maxDepth]))
-    first_best = metrics.index(max(metrics))
-    best_model = fitted.bestModel if best == first_best else rf.copy(grid[best]).fit(train)
+    grid = [(trees, depth) for trees in (10, 30) for depth in (5, 8)]
+
+    def fold_accuracy(trees: int, depth: int, fold: int):
+        kept, held = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
+        return lambda: ml.fit_and_evaluate(ml.random_forest(trees, depth, 42), kept, held).first()["accuracy"] or 0.0
+
+    scores = ml.in_threads([fold_accuracy(*setting, k) for setting in grid for k in range(folds)], 4)
+    metrics = [sum(scores[i * folds : (i + 1) * folds]) / folds for i in range(len(grid))]
+    best = min(range(len(grid)), key=lambda i: (-metrics[i], grid[i]))
+    best_model = ml.random_forest(*grid[best], 42).fit(train)
     result = ml.evaluate(ml.score(best_model, test))
     return result.select(
-        F.lit(grid[best][rf.numTrees]).cast("int").alias("best_num_trees"),
-        F.lit(grid[best][rf.maxDepth]).cast("int").alias("best_max_depth"),
+        F.lit(grid[best][0]).cast("int").alias("best_num_trees"),
+        F.lit(grid[best][1]).cast("int").alias("best_max_depth"),
         F.lit(metrics[best]).cast("double").alias("cv_accuracy"),
         "n_test",
         F.col("accuracy").alias("test_accuracy"),
@@ -244,3 +244,75 @@ def forest_per_class_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
     scored = forest_test_predictions(spark, tables).withColumn("run_id", F.lit(0).cast("long"))
     return per_class_metrics(scored).drop("run_id")
+
+
+def score_unlabelled_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Train the gray forest on labelled batch-file images, save it, and classify those without a usable label.
+
+    The saved pipeline scores raw planar bytes.  Without any labelled image nothing is scored.
+    """
+    root = work_dir(spark, "score_unlabelled_batches")
+    scan = bf.scan_batch_files(read_table(spark, tables, "batch_files"), records=("image", "unlabelled"))
+    usable = F.coalesce(F.col("label").between(0, 9), F.lit(False))
+    rows = scan.select("source", "row_index", "label", "planar", usable.alias("usable"))
+    rows.write.partitionBy("usable").parquet(f"{root}/rows")
+    rows = spark.read.schema(rows.schema).parquet(f"{root}/rows")
+    train = rows.where("usable").select(F.col("label").cast("double").alias(ml.LABEL), "planar")
+    featurizer = ft.PlanarFeaturizer(inputCol="planar", outputCol=ml.FEATURES)
+    if train.isEmpty():
+        return spark.createDataFrame([], "source string, row_index int, prediction double, probability array<double>")
+    featurizer.transform(train).drop("planar").write.parquet(f"{root}/features")
+    forest = ml.random_forest(10, 5, 42).fit(spark.read.parquet(f"{root}/features"))
+    PipelineModel(stages=[featurizer, forest]).write().save(f"{root}/model")
+    scored = ml.score(PipelineModel.load(f"{root}/model"), rows.where("not usable").select("source", "row_index", "planar"))
+    # The forest knows as many classes as the largest label it saw.
+    ten = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda k: F.coalesce(F.get("probability", k), F.lit(0.0)))
+    scored.select("source", "row_index", "prediction", ten.alias("probability")).write.parquet(f"{root}/scores")
+    return spark.read.parquet(f"{root}/scores")
+
+
+def backtest_by_week(rows: DataFrame) -> DataFrame:
+    """Per week, accuracy of a forest trained on all earlier weeks and of the first one, never trained again.
+
+    ``rows`` is a stored table of ``label, features, uploaded_at``.  Weeks begin on Monday, 00:00 UTC.  One fit for
+    each week, four at a time.
+    """
+    # Day 0 was a Thursday.
+    monday = F.floor((F.floor(F.unix_seconds("uploaded_at") / 86400) + 3) / 7) * 7 - 3
+    day = F.date_add(F.lit("1970-01-01").cast("date"), monday.cast("int"))
+    data = ml.prepare(rows.select("label", "features", day.alias("week_start")))
+    weeks = sorted(r["week_start"] for r in data.select("week_start").distinct().collect())
+    schema = "week_start date, n_train long, n_test long, accuracy double, stale_accuracy double"
+    if len(weeks) < 2:
+        return rows.sparkSession.createDataFrame([], schema)
+    fit = lambda week: lambda: ml.random_forest(10, 5, 42).fit(data.where(F.col("week_start") < F.lit(week)))
+    models = ml.in_threads([fit(week) for week in weeks[1:]], 4)
+    hits = lambda model, test: ml.evaluate(ml.score(model, test)).first()
+    found = []
+    for week, model in zip(weeks[1:], models, strict=True):
+        test = data.where(F.col("week_start") == F.lit(week))
+        fresh, stale = hits(model, test), hits(models[0], test)
+        found.append((week, data.where(F.col("week_start") < F.lit(week)).count(), fresh["n_test"], fresh["accuracy"], stale["accuracy"]))
+    return rows.sparkSession.createDataFrame(found, schema)
+
+
+def weekly_retraining_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """How the gray forest does on each week's new uploads, retrained weekly or never."""
+    path = work_dir(spark, "weekly_retraining_backtest")
+    times = read_table(spark, tables, "png_images").select("image_id", "uploaded_at").dropDuplicates(["image_id"])
+    labelled = ft.labelled(uploads.build_gray_feature_table(spark, tables)).select("image_id", "label", "features")
+    labelled.join(times, "image_id").write.parquet(path)
+    return backtest_by_week(spark.read.parquet(path))
+
+
+def patch_feature_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out accuracy of a logistic regression on counts of small patterns learned from the training images."""
+    path = work_dir(spark, "patch_features")
+    data = _keyed_gray(spark, tables).select("image_id", "label", "split", F.col("features").alias("pixels"))
+    data.write.parquet(f"{path}/pixels")
+    data = spark.read.parquet(f"{path}/pixels").withColumn("pixels", vector_to_array("pixels"))
+    patterns = patches.learn_patterns(data.where("split = 'train'").select("pixels"), 64, 42)
+    counted = data.select("image_id", "label", "split", patches.pattern_counts(patterns)("pixels").alias("features"))
+    counted.write.parquet(f"{path}/counts")
+    counted = ml.prepare(spark.read.parquet(f"{path}/counts"))
+    return ml.fit_and_evaluate(ml.logistic_regression(100, 0.01), counted.where("split = 'train'"), counted.where("split = 'test'"))

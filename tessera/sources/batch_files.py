@@ -150,7 +150,8 @@ def validate_batch(content: bytes):
     """Return (status, reason, data, labels) for one batch file's bytes.
 
     Reasons are checked in this order: ``unsafe_pickle``, ``unreadable``,
-    ``missing_key``, ``bad_shape``, ``label_count``, ``label_range`` (a label of more than 64 bits).
+    ``missing_key``, ``bad_shape``, ``label_count`` (not exactly one 64-bit integer
+    for each image).  A file that fails on its labels alone still gives its data.
     """
     if any(g not in ALLOWED_GLOBALS for g in named_globals(content)):
         return "rejected", "unsafe_pickle", None, None
@@ -160,51 +161,57 @@ def validate_batch(content: bytes):
         return "rejected", "unsafe_pickle", None, None
     except Exception:
         return "rejected", "unreadable", None, None
-    if not isinstance(obj, dict) or b"data" not in obj or b"labels" not in obj:
+    if not isinstance(obj, dict) or b"data" not in obj:
         return "rejected", "missing_key", None, None
-    data, labels = obj[b"data"], obj[b"labels"]
-    if not isinstance(data, np.ndarray) or data.dtype != np.uint8 or data.ndim != 2 or data.shape[1] != PLANAR_BYTES:
+    data = obj[b"data"]
+    shaped = isinstance(data, np.ndarray) and data.dtype == np.uint8 and data.ndim == 2 and data.shape[1] == PLANAR_BYTES
+    if b"labels" not in obj:
+        return "rejected", "missing_key", data if shaped else None, None
+    if not shaped:
         return "rejected", "bad_shape", None, None
     try:
-        labels = list(labels)
+        labels = list(obj[b"labels"])
     except TypeError:
-        return "rejected", "label_count", None, None
-    if len(labels) != data.shape[0] or not all(_is_int(x) for x in labels):
-        return "rejected", "label_count", None, None
-    if not all(-(1 << 63) <= int(x) < 1 << 63 for x in labels):
-        return "rejected", "label_range", None, None
+        labels = []
+    if len(labels) != data.shape[0] or not all(_is_int(x) and -(1 << 63) <= int(x) < 1 << 63 for x in labels):
+        return "rejected", "label_count", data, None
     return "ok", None, data, labels
 
 
-def _file_record(path, status, reason, n_rows):
-    return {"record": "file", "source": path, "status": status, "reason": reason, "n_rows": n_rows}
-
-
-def _scan_partition(batches):
-    names = [f.name for f in SCAN_SCHEMA.fields]
-    for rb in batches:
-        paths = rb.column("path").to_pylist()
-        contents = rb.column("content")
-        for i, path in enumerate(paths):
-            if not BATCH_NAME.search(path):
-                yield pa.RecordBatch.from_pylist([_file_record(path, "not_batch", None, None)], schema=_arrow_scan_schema())
-                continue
-            status, reason, data, labels = validate_batch(contents[i].as_py())
-            n = None if status != "ok" else int(data.shape[0])
-            yield pa.RecordBatch.from_pylist([_file_record(path, status, reason, n)], schema=_arrow_scan_schema())
-            if status != "ok" or n == 0:
-                continue
-            cols = {
-                "record": pa.array(["image"] * n, pa.string()),
-                "source": pa.array([path] * n, pa.string()),
-                "status": pa.nulls(n, pa.string()),
-                "reason": pa.nulls(n, pa.string()),
-                "n_rows": pa.nulls(n, pa.int32()),
-                "row_index": pa.array(np.arange(n, dtype=np.int32)),
-                "label": pa.array([int(x) for x in labels], pa.int64()),
-                "planar": kernels.binary_from_matrix(np.ascontiguousarray(data), np.ones(n, dtype=bool)),
-            }
-            yield pa.RecordBatch.from_arrays([cols[k] for k in names], schema=_arrow_scan_schema())
+def _scanner(records: frozenset[str], pixels: bool):
+    """A partition function that gives the wanted records of each file."""
+    schema = _arrow_scan_schema()
+
+    def file_record(path, status, reason, n_rows):
+        record = {"record": "file", "source": path, "status": status, "reason": reason, "n_rows": n_rows}
+        return [pa.RecordBatch.from_pylist([record], schema=schema)] if "file" in records else []
+
+    def scan(batches):
+        for rb in batches:
+            contents = rb.column("content")
+            for i, path in enumerate(rb.column("path").to_pylist()):
+                if not BATCH_NAME.search(path):
+                    yield from file_record(path, "not_batch", None, None)
+                    continue
+                status, reason, data, labels = validate_batch(contents[i].as_py())
+                yield from file_record(path, status, reason, len(data) if status == "ok" else None)
+                kind = "image" if status == "ok" else "unlabelled"
+                if kind not in records or data is None or len(data) == 0:
+                    continue
+                n = len(data)
+                cols = {
+                    "record": pa.array([kind] * n, pa.string()),
+                    "source": pa.array([path] * n, pa.string()),
+                    "status": pa.nulls(n, pa.string()),
+                    "reason": pa.nulls(n, pa.string()),
+                    "n_rows": pa.nulls(n, pa.int32()),
+                    "row_index": pa.array(np.arange(n, dtype=np.int32)),
+                    "label": pa.nulls(n, pa.int64()) if labels is None else pa.array([int(x) for x in labels], pa.int64()),
+                    "planar": kernels.binary_from_matrix(np.ascontiguousarray(data), np.ones(n, dtype=bool)) if pixels else pa.nulls(n, pa.binary()),
+                }
+                yield pa.RecordBatch.from_arrays([cols[k] for k in schema.names], schema=schema)
+
+    return scan
 
 
 def _arrow_scan_schema() -> pa.Schema:
@@ -242,17 +249,18 @@ def read_landing(spark: SparkSession, root: str, glob: str | None = None) -> Dat
     return reader.load(root).withColumn("path", relative_to("path", root))
 
 
-def scan_batch_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Parse every listed file once into file records and image records.
+def scan_batch_files(files: DataFrame, partitions: int | None = None, records: tuple[str, ...] = ("file", "image"), pixels: bool = True) -> DataFrame:
+    """Parse every listed file once into the wanted kinds of ``records``.
 
-    Output schema: record ('file' or 'image'), source (the path), status
-    ('ok', 'rejected', 'not_batch'), reason, n_rows, row_index, label,
-    planar.  Each file gives one 'file' record; each row of a valid batch
-    gives one 'image' record.  Files are parsed in the partitions they come in,
+    Output schema: record, source (the path), status ('ok', 'rejected', 'not_batch'),
+    reason, n_rows, row_index, label, planar.  Each file gives one 'file' record,
+    each row of a valid batch one 'image' record, and each row of a file rejected for its
+    labels alone one 'unlabelled' record.  Without ``pixels`` planar is null, and no
+    image leaves the Python workers.  Files are parsed in the partitions they come in,
     or spread over ``partitions`` tasks.
     """
     files = files.select("path", "content")
-    return (files.repartition(partitions, "path") if partitions else files).mapInArrow(_scan_partition, SCAN_SCHEMA)
+    return (files.repartition(partitions, "path") if partitions else files).mapInArrow(_scanner(frozenset(records), pixels), SCAN_SCHEMA)
 
 
 def batch_images(scan: DataFrame) -> DataFrame:
@@ -260,6 +268,11 @@ def batch_images(scan: DataFrame) -> DataFrame:
     return scan.where(F.col("record") == "image").select(*IMAGE_COLUMNS)
 
 
+def unlabelled_images(scan: DataFrame) -> DataFrame:
+    """source, row_index, planar of images in files rejected for their labels alone."""
+    return scan.where(F.col("record") == "unlabelled").select("source", "row_index", "planar")
+
+
 def batch_file_report(scan: DataFrame) -> DataFrame:
     """One row per listed file: path, status, n_rows, reason."""
     return scan.where(F.col("record") == "file").select(

@@ -188,4 +188,4 @@ def test_label_above_64_bits_rejects_its_file():
     from tessera.sources.batch_files import validate_batch
 
     content = pickle.dumps({b"data": np.zeros((1, 3072), np.uint8), b"labels": [1 << 70]}, protocol=4)
-    assert validate_batch(content)[:2] == ("rejected", "label_range")
+    assert validate_batch(content)[:2] == ("rejected", "label_count")
