@@ -19,20 +19,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tessera.llm.spans import in_bitmap, named, seed_bitmap, texts_of, with_seeds, with_spans
 from tessera.llm.tables import discard, sliced, stored
 from tessera.llm.words import mix, shingle_hashes, word_hashes
 from tessera.session import work_dir
 
 #: Words of the shingles that are a window's seeds.
 SEED = 7
-#: Bits of the bitmap of repeated seeds (16 MB).  With more seeds than bits it lets more through, at more cost and with the same result.
-FILTER_BITS = 27
-#: Stands for a null document id: such a row comes after all others.
-NO_ID = (1 << 63) - 1
 
 
 def _windows(texts: list[bytes | None], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -51,40 +48,6 @@ def _windows(texts: list[bytes | None], size: int) -> tuple[np.ndarray, np.ndarr
     return text[inside], (at - bounds[text])[inside], edges[inside], seeds[: len(edges)][inside]
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
-    return batch.column("text").cast(pa.binary()).to_pylist()
-
-
-def _named(documents: DataFrame) -> DataFrame:
-    return documents.select(order_of("doc_id").alias("doc"), row_key().alias("row"), "text")
-
-
-def order_of(doc_id: str) -> Column:
-    """The document's place in the order of ids."""
-    return F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
-
-
-def row_key() -> Column:
-    """Tells apart rows that share an id; equal rows share the key."""
-    return F.xxhash64("text")
-
-
-def seed_bitmap(seeds: DataFrame) -> np.ndarray:
-    """A bitmap with a bit for the upper ``FILTER_BITS`` bits of each ``seed``, a signed 32-bit integer."""
-    bit = F.shiftrightunsigned("seed", 32 - FILTER_BITS).cast("long") + 1
-    maps = seeds.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    found = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for row in maps.toLocalIterator():
-        at = (row["block"] - 1) * 4096
-        found[at : at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)[: len(found) - at]
-    return found
-
-
-def _in_bitmap(filled: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    bit = seeds.view(np.uint32) >> np.uint32(32 - FILTER_BITS)
-    return filled[bit >> np.uint32(3)] >> (bit & np.uint32(7)).astype(np.uint8) & 1 != 0
-
-
 def repeated_seeds(documents: DataFrame, size: int) -> np.ndarray:
     """A bitmap of the seeds that stand in two or more documents.
 
@@ -93,7 +56,7 @@ def repeated_seeds(documents: DataFrame, size: int) -> np.ndarray:
     """
     def collect(batches):
         for batch in sliced(batches):
-            text, _, _, seeds = _windows(_texts(batch), size)
+            text, _, _, seeds = _windows(texts_of(batch), size)
             doc = batch.column("doc").to_numpy()[text]
             new = np.flatnonzero((np.diff(seeds, prepend=seeds[:1] + np.uint64(1)) != 0) | (np.diff(text, prepend=-1) != 0))
             seeds, doc = seeds[new], doc[new]
@@ -106,7 +69,7 @@ def repeated_seeds(documents: DataFrame, size: int) -> np.ndarray:
             yield pa.record_batch({"seed": seeds[sent].view(np.int64), "doc": doc[sent]})
 
     # Nearly all seeds are new, so they are dealt out before they are counted.
-    seeds = _named(documents).select("doc", "text").mapInArrow(collect, "seed long, doc long").repartition("seed")
+    seeds = named(documents).select("doc", "text").mapInArrow(collect, "seed long, doc long").repartition("seed")
     shared = seeds.groupBy("seed").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     return seed_bitmap(shared.select(F.shiftright("seed", 32).cast("int").alias("seed")))
 
@@ -121,9 +84,9 @@ def find_paths(documents: DataFrame, size: int) -> DataFrame:
 
     def collect(batches):
         for batch in sliced(batches):
-            text, start, edges, seeds = _windows(_texts(batch), size)
+            text, start, edges, seeds = _windows(texts_of(batch), size)
             seeds = (seeds >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            kept = _in_bitmap(shared.value, seeds)
+            kept = in_bitmap(shared.value, seeds)
             text, start, edges, seeds = text[kept], start[kept], edges[kept], seeds[kept]
             new = np.ones(len(edges), bool)
             new[1:] = (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1) | (seeds[1:] != seeds[:-1])
@@ -143,18 +106,7 @@ def find_paths(documents: DataFrame, size: int) -> DataFrame:
                 "path": path.view(np.int64), "seed": seeds[first], "doc": doc, "row": batch.column("row").to_numpy()[text[first]],
                 "start": pa.array(start[first], pa.int32()), "n": pa.array(n, pa.int32()), "edges": carried})
 
-    return _named(documents).mapInArrow(collect, "path long, seed int, doc long, row long, start int, n int, edges array<long>")
-
-
-def _with_seeds(rows: DataFrame, filled: np.ndarray, inside: bool = True) -> DataFrame:
-    """The rows whose ``seed`` is in a bitmap, or the others."""
-    shared = rows.sparkSession.sparkContext.broadcast(filled)
-
-    def choose(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(_in_bitmap(shared.value, batch.column("seed").to_numpy()) == inside))
-
-    return rows.mapInArrow(choose, rows.schema)
+    return named(documents).mapInArrow(collect, "path long, seed int, doc long, row long, start int, n int, edges array<long>")
 
 
 def repeated_windows(documents: DataFrame, size: int = 13) -> DataFrame:
@@ -173,7 +125,7 @@ def repeated_windows(documents: DataFrame, size: int = 13) -> DataFrame:
     paths = written(find_paths(documents, size), "paths")
     compact = written(paths.groupBy(key).agg(F.min("doc").alias("source"), F.max("doc").alias("last")), "compact")
     branching = compact.groupBy("seed").count().where("count > 1").select("seed")
-    told = _with_seeds(paths.where("edges is not null").select(*key, "doc", "edges"), seed_bitmap(branching))
+    told = with_seeds(paths.where("edges is not null").select(*key, "doc", "edges"), seed_bitmap(branching))
     edges = told.groupBy(key).agg(F.min("doc").alias("source"), F.max("edges").alias("edges")).select(*key, "source", F.posexplode("edges").alias("place", "edge"))
     edges = written(edges, "edges")
     crossing = edges.groupBy("edge", "seed").agg(F.min("source").alias("first"), F.max("source").alias("last")).where("first < last").select("edge", "seed", "first")
@@ -217,20 +169,12 @@ def drop_repeated_words(documents: DataFrame, size: int = 13) -> DataFrame:
     ``doc_id`` are one document; a row without an id comes after all others.
     A null text stays null and has no words.  Shorter texts have no window and lose nothing.
     """
-    names = [c for c in documents.columns if c not in ("n_words", "n_removed")]
-    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in names if c != "text"]).alias("others")
-    found = repeated_windows(documents.select("doc_id", "text"), size)
-    # Only documents that lose words are moved to where their spans are.
-    half = F.shiftright("row", 32).cast("int").alias("seed")
-    keyed = documents.select(order_of("doc_id").alias("doc"), row_key().alias("row"), "text", others).select("*", half)
-    filled, columns = seed_bitmap(found.select(half)), ["others", "text", "spans"]
-    whole = _with_seeds(keyed, filled, inside=False).withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType))
-    marked = _with_seeds(keyed, filled).join(found, ["doc", "row"], "left").select(columns).unionByName(whole.select(columns))
+    marked, names = with_spans(documents, repeated_windows(documents.select("doc_id", "text"), size), ["n_words", "n_removed"])
 
     def cut(batches):
         for batch in sliced(batches):
             texts, counts, removed = [], [], []
-            for text, spans in zip(_texts(batch), batch.column("spans").to_pylist(), strict=True):
+            for text, spans in zip(texts_of(batch), batch.column("spans").to_pylist(), strict=True):
                 some, n, gone = kept_words(text or b"", spans or [], size)
                 texts.append(None if text is None else some)
                 counts.append(n)
@@ -238,5 +182,4 @@ def drop_repeated_words(documents: DataFrame, size: int = 13) -> DataFrame:
             yield pa.record_batch({"others": batch.column("others"), "text": pa.array(texts, pa.binary()).cast(pa.string()), "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
     result = StructType([marked.schema["others"], StructField("text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    columns = [F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in names]
-    return marked.mapInArrow(cut, result).select(*columns, "n_words", "n_removed")
+    return marked.mapInArrow(cut, result).select(*names, "n_words", "n_removed")

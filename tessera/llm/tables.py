@@ -13,7 +13,7 @@ from tessera.session import work_dir
 #: Rows up to which a written table of small rows may be broadcast.
 BROADCAST_ROWS = 500_000
 #: Rows of a batch whose words are in memory at once.
-SLICE = 1000
+SLICE = 500
 
 
 def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -142,7 +142,7 @@ def test_repeated_passages_go_once(spark):
     got = linechunks.drop_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()
     assert [r.text for r in got[:1] + got[2:]] == texts[:1] + texts[2:]
     assert got[1].removed_chars > len(passage) / 2 and prose(3) in got[1].text and prose(4) in got[1].text
-    assert all("".join(linechunks.split_chunks(t)) == t for t in texts if t is not None)
+    assert all(b"".join(linechunks.split_chunks(t.encode())) == t.encode() for t in texts if t is not None)
 
 
 @pytest.mark.parametrize("lines", [1, 2, 3, 4, 5, 6])
@@ -161,6 +161,22 @@ def test_a_passage_does_not_repeat_itself_by_overlap(spark):
     assert [(r.text, r.removed_chars) for r in got] == [(t, 0) for t in texts]
 
 
+def test_short_repeated_lines_stay(spark):
+    # made-up code files that end alike, and a short notice in all of them
+    texts = [prose(230 + k, 30) + "\n// made by us\n  }\n }\n}\n" for k in range(4)] + ["}\n}\n}\n"]
+    documents = table(spark, texts).selectExpr("*", "'kept' as row_key", "1 as spans", "2 as `a.b`")
+    got = linechunks.drop_repeated_passages(documents).orderBy("doc_id").collect()
+    assert [(r.text, r.removed_chars, r.row_key, r.spans, r["a.b"]) for r in got] == [(t, 0, "kept", 1, 2) for t in texts]
+    assert linechunks.drop_repeated_passages(documents.limit(0)).collect() == []
+
+
+def test_a_passage_repeated_within_a_document_goes(spark):
+    passage = "\n".join(prose(240 + k, 14) for k in range(5))
+    texts = [f"{prose(250, 20)}\n{passage}\n{prose(251, 20)}\n{passage}\n{prose(252, 20)}"]
+    got = linechunks.drop_repeated_passages(table(spark, texts)).first()
+    assert got.text == f"{prose(250, 20)}\n{passage}\n{prose(251, 20)}\n{prose(252, 20)}"
+
+
 def test_captures_follow_the_list_of_their_day(spark):
     day = lambda d: datetime(2025, 1, d)
     entries = spark.createDataFrame([("bad.example", "spam", day(2), True), ("bad.example", "spam", day(5), False), (None, "x", day(1), True)],
