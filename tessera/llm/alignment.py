@@ -27,7 +27,7 @@ from tessera.llm.tables import sliced, stored
 #: A single space between two characters that are no white space.
 _CUT = re.compile(r" (?<=\S.)(?=\S)", re.S)
 #: Characters that are worked on at once, words that are remembered, and words that are tokenized as one text.
-_BLOCK, _KNOWN, _JOINED = 1 << 21, 200_000, 200
+_BLOCK, _KNOWN, _JOINED = 1 << 18, 100_000, 200
 #: Pairs of ids whose counts are broadcast (24 MB); rarer pairs are joined.
 COMMON = 2_000_000
 FACTS = ["n_a", "n_b", "n_groups", "n_links"]
