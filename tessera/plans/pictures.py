@@ -15,6 +15,7 @@ from tessera.functions.keys import keyed_hash, keyed_threshold
 from tessera.operators import featurize as ft
 from tessera.operators import models as ml
 from tessera.operators.near_images import near_groups
+from tessera.operators.nearest_images import nearest_images
 from tessera.plans import uploads
 from tessera.session import read_table, work_dir
 
@@ -90,3 +91,14 @@ def label_app_uploads(spark: SparkSession, tables: str) -> DataFrame:
         scored = ml.score(ml.random_forest(10, 5, 42).fit(spark.read.parquet(f"{path}/training")), wanted)
     joined = scored.select("image_id", "prediction").join(copies, "image_id", "left")
     return joined.select("image_id", F.coalesce("n_copies", F.lit(0)).alias("n_copies"), "copy_label", "prediction", F.coalesce("copy_label", F.col("prediction").cast("long")).alias("label"))
+
+
+def similar_uploads(spark: SparkSession, tables: str) -> DataFrame:
+    """The five uploads that look most like each app image, nearest first, with the distance of their luma values.
+
+    Images of 32x32 pixels take part.
+    """
+    fits = gray_pictures(spark, tables).where("status = 'ok' and height = 32 and width = 32").select("origin", F.col("image_id").alias("node"), "gray")
+    app, uploaded = (fits.where(F.col("origin") == origin).drop("origin") for origin in ("app", "upload"))
+    found = nearest_images(app, uploaded, 32 * 32)
+    return found.select(F.col("node").alias("image_id"), "rank", F.col("similar").alias("similar_image_id"), "distance")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import KEYED_TRAIN_THRESHOLD
 from tessera.operators import models as ml
-from tessera.operators import near_images, patches
+from tessera.operators import near_images, nearest_images, patches
 from tessera.plans import batch_ingest, model_quality, pictures, pooled, training
 from tessera.sources import batch_files as bf
 from tessera.sources import export
@@ -74,6 +74,60 @@ def test_near_duplicates_of_uploads_and_app_images(spark, odd):
     assert got == {n: (g, sizes[g]) for n, g in want.items() if sizes[g] > 1} and got
 
 
+def true_distances(searches, images, count=5):
+    """The smallest distances of each search, by comparing it with every image."""
+    pixels = np.array([np.frombuffer(g, np.uint8) for _, g in images], np.int64).reshape(len(images), -1)
+    return {n: np.sqrt(np.sort(((pixels - np.frombuffer(g, np.uint8)) ** 2).sum(axis=1))[:count]) for n, g in searches}
+
+
+def check_found(found, searches, images, count=5):
+    """Whether rows are complete and their distances right; returns how many are at most 1.1 times the true distance."""
+    gray, known, true = dict(searches), dict(images), true_distances(searches, images, count)
+    rows = {}
+    for r in sorted(found, key=lambda r: (r.node, r["rank"])):
+        rows.setdefault(r.node, []).append(r)
+        pair = [np.frombuffer(x, np.uint8).astype(int) for x in (gray[r.node], known[r.similar])]
+        assert abs(r.distance - np.linalg.norm(pair[0] - pair[1])) < 1e-9
+    assert set(rows) == (set(gray) if images else set())
+    for n, some in rows.items():
+        assert [r["rank"] for r in some] == list(range(1, min(count, len(images)) + 1)) and len({r.similar for r in some}) == len(some)
+        assert [r.distance for r in some] == sorted(r.distance for r in some)
+        assert all(r.distance == 0 for r, d in zip(some, true[n], strict=True) if d == 0)
+    return np.mean([r.distance <= 1.1 * d for n, some in rows.items() for r, d in zip(some, true[n], strict=True)])
+
+
+PLAIN = "node long, gray binary"
+
+
+def test_nearest_images_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(nearest_images, "BLOCK", 3)  # so that small groups are split too
+    rng = np.random.default_rng(8)
+    some = [bytes(x) for x in rng.integers(0, 256, (20, 64), np.uint8)]
+    images = [(k, some[k % 12]) for k in range(30)] + [(100 + k, some[0]) for k in range(20)]
+    searches = [(k, some[k]) for k in range(20)] + [(50 + k, some[0]) for k in range(9)]
+    odd = [(900, None), (901, b"short"), (None, some[1])]
+    for stored in (images, images[:3], []):
+        found = nearest_images.nearest_images(spark.createDataFrame(searches + odd, PLAIN), spark.createDataFrame(stored + odd, PLAIN), 64).collect()
+        assert found == [] if not stored else check_found(found, searches, stored) == 1.0
+
+
+def test_nearest_images_among_many_kinds(spark):
+    rng = np.random.default_rng(9)
+    kinds = rng.integers(40, 216, (150, 64))
+    # made-up pictures: kinds of very different frequency, a third of all images being one kind
+    pick = lambda n: np.where(rng.random(n) < 0.33, 0, rng.integers(0, 150, n))
+    images, searches = ([(k, bytes(x)) for k, x in enumerate(np.clip(kinds[pick(n)] + rng.normal(0, 12, (n, 64)), 0, 255).astype(np.uint8))] for n in (12000, 400))
+    found = nearest_images.nearest_images(spark.createDataFrame(searches, PLAIN), spark.createDataFrame(images, PLAIN), 64).collect()
+    assert check_found(found, searches, images) >= 0.95
+
+
+def test_similar_uploads_of_app_images(spark, odd):
+    rows = pictures.gray_pictures(spark, odd).where("status = 'ok' and height = 32 and width = 32").collect()
+    app, uploaded = ([(r.image_id, bytes(r.gray)) for r in rows if r.origin == origin] for origin in ("app", "upload"))
+    found = pictures.similar_uploads(spark, odd).withColumnsRenamed({"image_id": "node", "similar_image_id": "similar"}).collect()
+    assert app and check_found(found, app, uploaded) >= 0.95
+
+
 def test_no_picture_is_on_both_sides(spark, sf001):
     rows = pictures.leak_free_forest_test(spark, sf001).collect()
     groups = {r.image_id: r.group_image_id for r in pictures.near_duplicate_images(spark, sf001).where("origin = 'upload'").collect()}
