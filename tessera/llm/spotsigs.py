@@ -3,8 +3,9 @@
 Common words such as "the" or "der" stand evenly in running prose and rarely in
 menus and other page furniture.  Each one, with the next two content words,
 makes a signature, and a document's fingerprint is its set of signatures.
-Tables, lists and texts in other languages have few common words or none; there
-every word starts a chain.
+Tables, lists and texts in other languages have stretches without common words; there
+every word starts a chain.  What starts a chain depends on the words beside it alone, so
+an edit changes the signatures around it and no others.
 Similar sets are found within partitions by set length, through the rarest
 fifth of each set, and compared by their Jaccard similarity.  All steps are
 built-in expressions and joins.
@@ -12,6 +13,9 @@ built-in expressions and joins.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +31,8 @@ ANCHORS = sorted(set((
     "al como con de del el en es la las lo los no para por que se su un una y"
 ).split()))
 
-#: With fewer chains than this, or less than one in so many words, common words say too little about a text.
-FEWEST, SPARSE = 3, 16
+#: After so many words that are all common, or all not, every further one of the kind starts a chain.
+STRETCH = 6
 #: Set lengths of one partition differ by this factor at most.
 BAND = 2.0
 #: Documents that are read to find frequent signatures, and in how many of them such a signature stands.
@@ -39,27 +43,28 @@ _BITS = (1 << 40) - 1
 def signatures(text: Column) -> Column:
     """A text's sorted distinct signatures, as 40-bit numbers.
 
-    The text's first two words are a signature too.  A text with few chains, also for
-    its length, has all runs of three words as signatures instead; a shorter one is one
-    run.  A text without words, null or empty, is one signature of its own characters.
+    A chain starts at a text's first word, at each common word before a content word, and within
+    long stretches of only common or only content words at every word.  A text without words,
+    null or empty, is one signature of its own characters.
     """
     text = F.coalesce(text, F.lit(""))
 
-    def chains(words: Column) -> Column:
+    def chains(words: Column, common: Column) -> Column:
         def content(k: Column) -> Column:
-            return F.when(~F.get(words, k).isin(ANCHORS), F.get(words, k))
-
-        spots = F.filter(F.sequence(F.lit(0), F.size(words)), lambda i: F.get(words, i).isin(ANCHORS) & content(i + 1).isNotNull())
-        found = F.transform(spots, lambda i: F.xxhash64(
-            F.get(words, i), F.get(words, i + 1), F.coalesce(*[content(i + k) for k in range(2, 6)])).bitwiseAND(_BITS))
-        start = F.xxhash64(F.get(words, F.lit(0)), F.get(words, F.lit(1))).bitwiseAND(_BITS)
-        runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0))), lambda i: F.xxhash64(
-            F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(_BITS))
-        chosen = F.transform(F.array(found), lambda x: F.when((F.size(x) < FEWEST) | (F.size(x) * SPARSE < F.size(words)), runs).otherwise(F.concat(F.array(start), x)))[0]
-        return F.when(F.size(words) > 0, F.sort_array(F.array_distinct(chosen)))
-
-    # The words are bound to a variable, so that they are split once for each text.
-    found = F.transform(F.array(words_of(text)), chains)[0]
+            return F.when(~F.get(common, k), F.get(words, k))
+
+        def starts(i: Column) -> Column:
+            kind = F.get(common, i)
+            stretch = reduce(and_, [F.get(common, i - k) == kind for k in range(1, STRETCH + 1)])
+            return (i == 0) | (kind & ~F.get(common, i + 1)) | stretch
+
+        return F.transform(F.filter(F.sequence(F.lit(0), F.size(words) - 1), starts), lambda i: F.xxhash64(
+            F.get(words, i), F.get(words, i + 1), F.coalesce(*[content(i + k) for k in range(2, 6)], F.get(words, i + 2))).bitwiseAND(_BITS))
+
+    # Words and their kinds are bound to variables, so that they are worked out once for each text.
+    kinds = lambda words: F.array(F.transform(words, lambda w: w.isin(ANCHORS)))
+    found = F.transform(F.array(words_of(text)), lambda words: F.when(
+        F.size(words) > 0, F.transform(kinds(words), lambda common: F.sort_array(F.array_distinct(chains(words, common))))[0]))[0]
     return F.coalesce(found, F.array(F.xxhash64(text).bitwiseAND(_BITS)))
 
 

@@ -74,6 +74,18 @@ def test_texts_without_common_words_are_compared_whole(spark):
     assert {r.node: r.component for r in spotsigs.similar_documents(table(spark, texts)).collect() if r.node != r.component} == {2: 0}
 
 
+def test_an_edit_changes_few_signatures(spark):
+    # made-up texts with no, few and many common words, each also with three words added somewhere
+    pairs = []
+    for k, share in enumerate((0, 0, 0.02, 0.03, 0.05, 0.05, 0.1, 0.1, 0.3, 1)):
+        rng = np.random.default_rng(400 + k)
+        words = [str(rng.choice(["the", "of", "und", "la"] if rng.random() < share else WORDS)) for _ in range(110)]
+        at = int(rng.integers(0, 110))
+        pairs += [" ".join(words), " ".join([*words[:at], "the", "added", "words", *words[at:]])]
+    sets = [set(r.s) for r in table(spark, pairs).orderBy("doc_id").select(spotsigs.signatures(F.col("text")).alias("s")).collect()]
+    assert min(likeness := [len(a & b) / len(a | b) for a, b in zip(sets[::2], sets[1::2], strict=True)]) > 0.8, likeness
+
+
 def test_next_text_wraps_around(spark):
     rows = spark.createDataFrame([(7, "c"), (-3, "a"), (5, None)], "doc_id long, text string")
     got = {r.doc_id: r.next_text for r in neighbours.with_next_text(rows).collect()}
