@@ -228,16 +228,32 @@ def latest_predictions_table(predictions: DataFrame) -> DataFrame:
     )
 
 
-def write_latest_predictions(predictions: DataFrame, path: str) -> DataFrame:
-    """Write the current predictions to ``path``, replacing older scorings, and read them back."""
-    latest_predictions_table(predictions).write.mode("overwrite").parquet(path)
-    return predictions.sparkSession.read.parquet(path)
+def merge_latest_predictions(previous: str | None, predictions: DataFrame, path: str) -> DataFrame:
+    """Merge scorings into the table version at ``previous`` and write the new version to ``path``.
+
+    A version holds the ``current`` rows and the ids of all ``counted`` scorings, so
+    that merging in any order, or the same scorings again, gives the same rows.
+    ``path`` must not exist yet.
+    """
+    read = predictions.sparkSession.read.parquet
+    ids = predictions.select("prediction_id").dropna().distinct()
+    if previous:
+        counted = read(f"{previous}/counted")
+        ids = ids.join(counted, "prediction_id", "left_anti").unionByName(counted)
+        merged = read(f"{previous}/current").unionByName(latest_predictions_table(predictions.join(counted, "prediction_id", "left_anti")))
+        newest = F.max(F.struct("scored_at", "prediction_id", "label", "prediction")).alias("latest")
+        current = merged.groupBy("run_id", "image_id").agg(newest, F.sum("n_scorings").alias("n_scorings")).select(
+            "run_id", "image_id", "latest.prediction_id", "latest.label", "latest.prediction", "latest.scored_at", "n_scorings")
+    else:
+        current = latest_predictions_table(predictions)
+    current.write.mode("errorifexists").parquet(f"{path}/current")
+    ids.write.mode("errorifexists").parquet(f"{path}/counted")
+    return read(f"{path}/current")
 
 
 def latest_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Current prediction per (run, image), newest scoring winning, written as a table."""
-    path = work_dir(spark, "latest_predictions") + "/current"
-    return write_latest_predictions(read_table(spark, tables, "predictions"), path)
+    return merge_latest_predictions(None, read_table(spark, tables, "predictions"), work_dir(spark, "latest_predictions") + "/v1")
 
 
 RUN_PAIR_AGREEMENT_SQL = """

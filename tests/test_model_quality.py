@@ -52,3 +52,16 @@ def test_tuning_report(spark, sf001):
     assert base and all(r.baseline_accuracy is not None for r in rows)
     for r in rows:
         assert abs(r.delta - (r.accuracy - r.baseline_accuracy)) < 1e-12 and r.finding
+
+
+def test_merging_scorings_in_any_order_or_again_gives_the_same_table(spark, odd, tmp_path):
+    predictions = spark.read.parquet(f"{odd}/predictions.parquet")
+    early = predictions.where("prediction_id % 3 = 0")
+    late = predictions.where("prediction_id % 3 > 0 or prediction_id is null")
+    expected = sorted(map(str, mq.merge_latest_predictions(None, predictions, str(tmp_path / "all")).collect()))
+    for name, parts in {"a": (early, late, predictions), "b": (late, late, early)}.items():
+        previous = None
+        for k, part in enumerate(parts):
+            got = mq.merge_latest_predictions(previous, part, str(tmp_path / f"{name}{k}"))
+            previous = str(tmp_path / f"{name}{k}")
+        assert sorted(map(str, got.collect())) == expected
