@@ -34,8 +34,11 @@ from tessera.sources import batch_files as bf
 from tessera.sources import deliveries as dv
 from tessera.sources.predictions import is_correct
 
+#: Files of one micro-batch, so that a backlog is worked off in steps.
+MAX_FILES = 1000
 
-def stream_source(spark: SparkSession, folder: str, glob: str, max_files: int | None = None, schema=None) -> DataFrame:
+
+def stream_source(spark: SparkSession, folder: str, glob: str, max_files: int = MAX_FILES, schema=None) -> DataFrame:
     """Files in ``folder`` matching ``glob`` as a stream, oldest files first.
 
     The schema is taken from the files present now unless given.
@@ -94,7 +97,7 @@ def _latest_update(log: DataFrame, keys: list[str]) -> DataFrame:
 # ---------------------------------------------------------------- batch files
 
 
-def ingest_batch_files_stream_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int | None = None, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
+def ingest_batch_files_stream_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int = MAX_FILES, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Ingest landed batch-file rows as they arrive; returns (image rows, quarantine).
 
     Each micro-batch is scanned once and written partitioned into image rows
@@ -117,7 +120,7 @@ def _ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     return rows, quarantine
 
 
-def ingest_landing_stream_to(spark: SparkSession, root: str, out: str, max_files: int | None = None, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
+def ingest_landing_stream_to(spark: SparkSession, root: str, out: str, max_files: int = MAX_FILES, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Ingest batch files landing under ``root`` (any depth) as they arrive.
 
     Uses Spark's ``binaryFile`` streaming source, which hands files over
@@ -149,7 +152,7 @@ INDEX_SCHEMA = "source string, batch_id bigint, arrived_at timestamp"
 ROWS_SCHEMA = "source string, row_index int, batch_id bigint, arrived_at timestamp, label bigint, planar binary"
 
 
-def upsert_stream_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int | None = None, max_batches: int | None = None) -> DataFrame:
+def upsert_stream_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int = MAX_FILES, max_batches: int | None = None) -> DataFrame:
     """Apply deliveries as a stream, keeping each source's newest valid delivery.
 
     Per micro-batch, the newest valid delivery of each source is compared
@@ -208,7 +211,7 @@ def _utc_day(col: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(col)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def arrivals_daily_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int | None = None, max_batches: int | None = None) -> DataFrame:
+def arrivals_daily_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int = MAX_FILES, max_batches: int | None = None) -> DataFrame:
     """Daily deliveries, images and distinct sources from the delivery stream.
 
     Each micro-batch writes its additive partial counts and its distinct
@@ -245,7 +248,7 @@ GROUP BY 1, 2
 """
 
 
-def class_counts_hourly_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int | None = None, max_batches: int | None = None) -> DataFrame:
+def class_counts_hourly_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int = MAX_FILES, max_batches: int | None = None) -> DataFrame:
     """New uploads per UTC hour and label, each image_id counted at its first appearance."""
     uploads = stream_source(spark, folder, glob, max_files).select("image_id", "label", "uploaded_at")
     counts = uploads.dropDuplicates(["image_id"]).groupBy(F.window("uploaded_at", "1 hour"), "label").agg(
@@ -260,7 +263,7 @@ def stream_class_counts_hourly(spark: SparkSession, tables: str) -> DataFrame:
     return class_counts_hourly_to(spark, tables, "png_images.parquet", work_dir(spark, "stream_class_counts_hourly"))
 
 
-def decode_uploads_stream_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int | None = None, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
+def decode_uploads_stream_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int = MAX_FILES, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Featurize each new upload once into the gray feature table; returns (table, quarantine)."""
     uploads = stream_source(spark, folder, glob, max_files).select("image_id", "label", "image_data").dropDuplicates(["image_id"])
 
@@ -280,7 +283,7 @@ def stream_decode_uploads(spark: SparkSession, tables: str) -> DataFrame:
     return table
 
 
-def score_uploads_stream_to(spark: SparkSession, model_path: str, folder: str, glob: str, out: str, max_files: int | None = None, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
+def score_uploads_stream_to(spark: SparkSession, model_path: str, folder: str, glob: str, out: str, max_files: int = MAX_FILES, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Score each new upload once with a saved featurizing pipeline; returns (scores, quarantine)."""
     from tessera.plans.training import score_featurized
 
@@ -328,7 +331,7 @@ FROM uniq GROUP BY 1, 2
 """
 
 
-def hourly_accuracy_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int | None = None, max_batches: int | None = None) -> DataFrame:
+def hourly_accuracy_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int = MAX_FILES, max_batches: int | None = None) -> DataFrame:
     """Accuracy per run and UTC hour of scoring time; late rows update their hour."""
     preds = stream_source(spark, folder, glob, max_files).select("prediction_id", "run_id", "label", "prediction", "scored_at")
     scored = preds.dropDuplicates(["prediction_id"]).where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
