@@ -169,12 +169,13 @@ import os, sys
 sys.path.insert(0, {repo!r})
 from pyspark.sql import SparkSession
 spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2").getOrCreate()
-from tessera.llm import alignment, decontaminate, kmergraph, language, shinglejoin, tokens
+from tessera.llm import alignment, decontaminate, kmergraph, language, shinglejoin, tokens, toxicity
 docs = spark.createDataFrame([(k, "some words of text number %d here" % k, "en") for k in range(5)], "doc_id long, text string, lang string")
 items = docs.selectExpr("doc_id as item_id", "text")
 a, b, c = (os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"))
 results = [decontaminate.find_leaks(docs, items), shinglejoin.similar_documents(docs), language.identify(docs, language.train(docs)),
-           tokens.encode_tokens(spark, docs, a), kmergraph.drop_repeated_words(docs), alignment.align_tokenizers(docs, b, c)]
+           tokens.encode_tokens(spark, docs, a), kmergraph.drop_repeated_words(docs), alignment.align_tokenizers(docs, b, c),
+           toxicity.score(docs, toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as toxic")))]
 print("ROWS", [r.count() for r in results])
 spark.stop()
 """
@@ -184,4 +185,4 @@ def test_operators_reach_workers_that_lack_the_package(tmp_path):
     repo = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     out = subprocess.run([sys.executable, "-c", SCRIPT.format(repo=repo)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
-    assert "ROWS [5, 5, 5, 5, 5, 5]" in out.stdout, out.stderr[-3000:]
+    assert "ROWS [5, 5, 5, 5, 5, 5, 5]" in out.stdout, out.stderr[-3000:]
