@@ -51,6 +51,14 @@ def stream_source(spark: SparkSession, folder: str, glob: str, max_files: int =
     return reader.parquet(folder)
 
 
+def table_files(tables: str, name: str) -> tuple[str, str]:
+    """Folder and glob of all files of the stored table ``name``, be it one file or a folder of them.
+
+    Spark streams a single file only where a pattern names it.
+    """
+    return f"{tables.rstrip('/')}/{{{name}.parquet}}", "*"
+
+
 def _log_writer(path: str, transform=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id) if transform else batch
@@ -142,7 +150,7 @@ def ingest_landing_stream_to(spark: SparkSession, root: str, out: str, max_files
 
 def ingest_batch_files_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Batch files ingested continuously into the validated image table."""
-    rows, _ = ingest_batch_files_stream_to(spark, tables, "batch_files.parquet", work_dir(spark, "ingest_batch_files_stream"))
+    rows, _ = ingest_batch_files_stream_to(spark, *table_files(tables, "batch_files"), work_dir(spark, "ingest_batch_files_stream"))
     return rows
 
 
@@ -195,7 +203,7 @@ def current_upserted(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_upsert_image_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Deliveries applied as a stream into one current image table per source and position."""
-    return upsert_stream_to(spark, tables, "image_batches.parquet", work_dir(spark, "stream_upsert_image_batches"))
+    return upsert_stream_to(spark, *table_files(tables, "image_batches"), work_dir(spark, "stream_upsert_image_batches"))
 
 
 BATCH_ARRIVALS_DAILY_SQL = """
@@ -235,7 +243,7 @@ def arrivals_daily_to(spark: SparkSession, folder: str, glob: str, out: str, max
 
 def stream_batch_arrivals_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Daily volume of batch deliveries and images from the delivery stream."""
-    return arrivals_daily_to(spark, tables, "image_batches.parquet", work_dir(spark, "stream_batch_arrivals_daily"))
+    return arrivals_daily_to(spark, *table_files(tables, "image_batches"), work_dir(spark, "stream_batch_arrivals_daily"))
 
 
 # -------------------------------------------------------------------- uploads
@@ -260,7 +268,7 @@ def class_counts_hourly_to(spark: SparkSession, folder: str, glob: str, out: str
 
 def stream_class_counts_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly counts of new uploads by label from the upload stream."""
-    return class_counts_hourly_to(spark, tables, "png_images.parquet", work_dir(spark, "stream_class_counts_hourly"))
+    return class_counts_hourly_to(spark, *table_files(tables, "png_images"), work_dir(spark, "stream_class_counts_hourly"))
 
 
 def decode_uploads_stream_to(spark: SparkSession, folder: str, glob: str, out: str, max_files: int = MAX_FILES, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -279,7 +287,7 @@ def decode_uploads_stream_to(spark: SparkSession, folder: str, glob: str, out: s
 
 def stream_decode_uploads(spark: SparkSession, tables: str) -> DataFrame:
     """Uploads featurized continuously into the gray feature table."""
-    table, _ = decode_uploads_stream_to(spark, tables, "png_images.parquet", work_dir(spark, "stream_decode_uploads"))
+    table, _ = decode_uploads_stream_to(spark, *table_files(tables, "png_images"), work_dir(spark, "stream_decode_uploads"))
     return table
 
 
@@ -311,7 +319,7 @@ def stream_score_uploads(spark: SparkSession, tables: str) -> DataFrame:
     from tessera.plans.training import saved_model_path
 
     model_path = saved_model_path(spark, tables)
-    scores, _ = score_uploads_stream_to(spark, model_path, tables, "png_images.parquet", work_dir(spark, "stream_score_uploads"))
+    scores, _ = score_uploads_stream_to(spark, model_path, *table_files(tables, "png_images"), work_dir(spark, "stream_score_uploads"))
     return scores
 
 
@@ -345,4 +353,4 @@ def hourly_accuracy_to(spark: SparkSession, folder: str, glob: str, out: str, ma
 
 def stream_hourly_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     """Each run's accuracy per hour of scoring time, from a stream of predictions."""
-    return hourly_accuracy_to(spark, tables, "predictions.parquet", work_dir(spark, "stream_hourly_accuracy"))
+    return hourly_accuracy_to(spark, *table_files(tables, "predictions"), work_dir(spark, "stream_hourly_accuracy"))

@@ -125,3 +125,12 @@ def test_ingest_landing_folder_stream(spark, odd, tmp_path):
     cols = ["source", "row_index", "label", "planar"]
     assert rows_of(rows, cols) == rows_of(whole, cols)
     assert rows_of(quarantine, ["path", "reason"]) == rows_of(whole_q, ["path", "reason"])
+
+
+@pytest.mark.parametrize("job, table, key", [
+    (jobs.ingest_batch_files_stream, "batch_files", ["source", "row_index", "label", "planar"]),
+])
+def test_tables_of_many_files(spark, odd, tmp_path, job, table, key):
+    """A table may be a folder of files; the stream reads them all."""
+    land_chunks(odd, table, str(tmp_path / f"{table}.parquet"))
+    assert rows_of(job(spark, str(tmp_path)), key) == rows_of(job(spark, odd), key)
