@@ -130,6 +130,7 @@ def test_ingest_landing_folder_stream(spark, odd, tmp_path):
 @pytest.mark.parametrize("job, table, key", [
     (jobs.ingest_batch_files_stream, "batch_files", ["source", "row_index", "label", "planar"]),
     (jobs.stream_batch_arrivals_daily, "image_batches", ["day", "deliveries", "images", "sources"]),
+    (jobs.stream_class_counts_hourly, "png_images", ["window_start", "label", "n"]),
 ])
 def test_tables_of_many_files(spark, odd, tmp_path, job, table, key):
     """A table may be a folder of files; the stream reads them all."""
