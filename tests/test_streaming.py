@@ -132,6 +132,7 @@ def test_ingest_landing_folder_stream(spark, odd, tmp_path):
     (jobs.stream_batch_arrivals_daily, "image_batches", ["day", "deliveries", "images", "sources"]),
     (jobs.stream_class_counts_hourly, "png_images", ["window_start", "label", "n"]),
     (jobs.stream_decode_uploads, "png_images", ["image_id", "features"]),
+    (jobs.stream_hourly_accuracy, "predictions", ["run_id", "window_start", "n", "n_correct"]),
 ])
 def test_tables_of_many_files(spark, odd, tmp_path, job, table, key):
     """A table may be a folder of files; the stream reads them all."""
