@@ -134,6 +134,7 @@ def test_ingest_landing_folder_stream(spark, odd, tmp_path):
     (jobs.stream_decode_uploads, "png_images", ["image_id", "features"]),
     (jobs.stream_hourly_accuracy, "predictions", ["run_id", "window_start", "n", "n_correct"]),
     (jobs.stream_upsert_image_batches, "image_batches", ["source", "row_index", "batch_id", "label", "planar"]),
+    (jobs.stream_score_uploads, "png_images", ["image_id"]),
 ])
 def test_tables_of_many_files(spark, odd, tmp_path, job, table, key):
     """A table may be a folder of files; the stream reads them all."""
