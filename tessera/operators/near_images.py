@@ -1,13 +1,13 @@
 """Exact similarity join of images: which differ by at most a tolerance at every pixel.
 
-If no pixel of two images differs by more than ``tolerance``, no block mean does.
-Nine block means are put into coarse cells.  Every image stands in its own cell and
-looks into all cells that its means could reach, so no near pair is missed.
+Nine pixels spread over the image are put into coarse cells.  Every image stands in its own
+cell and looks into all cells that these pixels could reach, so no near pair is missed.
+Single pixels differ more from image to image than means of blocks do, which keeps cells small.
 
 Images near the first one of their cell are linked to it and not compared with
 each other, so a picture with very many near copies costs one comparison a copy.  Only the
-others are compared with all images of a cell.  Before pixels are read, sixty-four finer
-block means rule out most pairs.
+others are compared with all images of a cell.  Before all pixels are read, sixty-four
+block means rule out most pairs, as no mean of near images differs by more than the tolerance.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from tessera.functions import kernels
 from tessera.operators.components import connected_components
 from tessera.session import work_dir
 
-#: Width of a cell in luma steps, and blocks along each side for cells and for the finer means.
-CELL, COARSE, FINE = 32, 3, 8
-#: Finer means are kept in parts of a luma step.
+#: Width of a cell in luma steps, pixels along each side that decide the cell, and blocks along each side for means.
+CELL, SPOTS, FINE = 32, 3, 8
+#: Means are kept in parts of a luma step.
 PARTS = 16
 
 
@@ -37,15 +37,22 @@ def _block_sums(images: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
     return sums.reshape(len(images), -1), sizes.ravel()
 
 
-def _cells(sums: np.ndarray, sizes: np.ndarray, tolerance: int, shape: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _spots(images: np.ndarray, side: int) -> np.ndarray:
+    """The middle pixels of about ``side`` x ``side`` blocks of images (n, height, width)."""
+    rows, columns = (np.unique((2 * np.arange(side) + 1) * n // (2 * side)) for n in images.shape[1:])
+    return images[:, rows[:, None], columns].reshape(len(images), -1).astype(np.int64)
+
+
+def _cells(spots: np.ndarray, tolerance: int, shape: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The cell of each image, and all cells where an image near it could stand."""
     # Grids are shifted against each other, or an even image would lie on all borders at once.
-    shifted, width = sums + np.arange(len(sizes)) * CELL * sizes // len(sizes), CELL * sizes
-    salt = np.random.default_rng(1).integers(1, 1 << 62, len(sizes), dtype=np.int64) | 1
-    name = lambda x: (x // width + 1) * salt
+    n = spots.shape[1]
+    shifted = spots + np.arange(n) * CELL // n
+    salt = np.random.default_rng(1).integers(1, 1 << 62, n, dtype=np.int64) | 1
+    name = lambda x: (x // CELL + 1) * salt
     with np.errstate(over="ignore"):
         own = name(shifted).sum(axis=1) + shape
-        low, high = name(shifted - tolerance * sizes), name(shifted + tolerance * sizes)
+        low, high = name(shifted - tolerance), name(shifted + tolerance)
         reach = []
         for a, b in zip(low, high - low, strict=True):
             cells = np.array([a.sum() + shape])
@@ -56,7 +63,7 @@ def _cells(sums: np.ndarray, sizes: np.ndarray, tolerance: int, shape: int) -> t
 
 
 def image_cells(tolerance: int):
-    """Column function of ``height, width, gray``: struct of the own ``cell``, the cells in ``reach`` and finer ``means``."""
+    """Column function of ``height, width, gray``: struct of the own ``cell``, the cells in ``reach`` and block ``means``."""
 
     @arrow_udf("struct<cell: long, reach: array<long>, means: array<int>>")
     def cells(height: pa.Array, width: pa.Array, gray: pa.Array) -> pa.Array:
@@ -66,7 +73,7 @@ def image_cells(tolerance: int):
             at = np.flatnonzero((h == a) & (w == b))
             pixels, _ = kernels.fixed_matrix(gray.take(pa.array(at)), a * b)
             pixels = pixels.reshape(-1, a, b)
-            own[at], found = _cells(*_block_sums(pixels, COARSE), tolerance, a << 20 ^ b)
+            own[at], found = _cells(_spots(pixels, SPOTS), tolerance, a << 20 ^ b)
             sums, sizes = _block_sums(pixels, FINE)
             for i, some, fine in zip(at.tolist(), found, sums * PARTS // sizes, strict=True):
                 reach[i], means[i] = some, fine

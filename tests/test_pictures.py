@@ -56,6 +56,14 @@ def test_near_groups_equal_all_pairs(spark, near):
     assert got == groups_by_all_pairs(near)
 
 
+def test_pictures_of_equal_brightness_stand_in_many_cells(spark):
+    """Noise made up for the test: all block means are about equal, and only single pixels tell images apart."""
+    noise = np.random.default_rng(6).integers(0, 256, (1000, 1024)).astype(np.uint8)
+    table = spark.createDataFrame([(32, 32, x.tobytes()) for x in noise], "height int, width int, gray binary")
+    cells = table.select(near_images.image_cells(4)("height", "width", "gray").alias("c")).groupBy("c.cell").count()
+    assert cells.agg(F.max("count")).first()[0] <= 5
+
+
 def test_near_groups_of_no_images(spark):
     assert near_images.near_groups(spark.createDataFrame([], "node long, height int, width int, gray binary")).collect() == []
 
