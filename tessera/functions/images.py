@@ -1,12 +1,13 @@
 """Column functions over image bytes.
 
 Each function returns a ``Column`` backed by an Arrow UDF that runs a NumPy
-kernel over whole batches of rows.  Shapes are parameters and default to the
+kernel over many rows at once.  Shapes are parameters and default to the
 32x32 RGB images of the image tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -77,9 +78,32 @@ GRAY_TYPE = StructType(
 CHECKSUM_TYPE = StructType([StructField("sum_luma", LongType()), StructField("checksum", LongType())])
 
 
+#: Images whose pixels are in a Python worker's memory at once.
+SLICE = 500
+
+
+def image_kernel(returns):
+    """Decorator that makes a function of whole Arrow arrays a column function.
+
+    It gets at most ``SLICE`` rows at a time and its results leave as they are made, so that
+    of a large Arrow batch only the input is in a Python worker's memory as a whole.
+    """
+
+    def wrap(fn: Callable[..., pa.Array]):
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                columns = batch if isinstance(batch, tuple) else (batch,)
+                for at in range(0, len(columns[0]), SLICE):
+                    yield fn(*(c.slice(at, SLICE) for c in columns))
+
+        return arrow_udf(run, returns)
+
+    return wrap
+
+
 @lru_cache(maxsize=None)
 def _interleave_udf(height: int, width: int, channels: int):
-    @arrow_udf(BinaryType())
+    @image_kernel(BinaryType())
     def interleave(planar: pa.Array) -> pa.Array:
         return kernels.planar_to_interleaved(planar, height, width, channels)
 
@@ -99,7 +123,7 @@ def _planar_udf(kind: str, plane: int):
     else:
         raise ValueError(kind)
 
-    @arrow_udf(rtype)
+    @image_kernel(rtype)
     def planar_kernel(planar: pa.Array) -> pa.Array:
         return fn(planar, plane)
 
@@ -108,7 +132,7 @@ def _planar_udf(kind: str, plane: int):
 
 @lru_cache(maxsize=None)
 def _png_udf(kind: str, height: int, width: int, channels: int):
-    @arrow_udf(BinaryType())
+    @image_kernel(BinaryType())
     def convert(data: pa.Array) -> pa.Array:
         return kernels.planar_png(data, height, width, channels) if kind == "encode" else kernels.png_planar(data, height, width)
 
@@ -117,48 +141,48 @@ def _png_udf(kind: str, height: int, width: int, channels: int):
 
 @lru_cache(maxsize=None)
 def _invert_udf(size: int):
-    @arrow_udf(BinaryType())
+    @image_kernel(BinaryType())
     def invert(planar: pa.Array) -> pa.Array:
         return kernels.invert(planar, size)
 
     return invert
 
 
-@arrow_udf(DECODED_TYPE)
+@image_kernel(DECODED_TYPE)
 def _decode_udf(blobs: pa.Array) -> pa.Array:
     return kernels.decode_struct(blobs)
 
 
-@arrow_udf(SUMMARY_TYPE)
+@image_kernel(SUMMARY_TYPE)
 def _summary_udf(blobs: pa.Array) -> pa.Array:
     return kernels.decode_summary(blobs)
 
 
-@arrow_udf(GRAY_TYPE)
+@image_kernel(GRAY_TYPE)
 def _decode_gray_udf(blobs: pa.Array) -> pa.Array:
     return kernels.decode_gray(blobs)
 
 
-@arrow_udf(BinaryType())
+@image_kernel(BinaryType())
 def _gray_udf(channels: pa.Array, data: pa.Array) -> pa.Array:
     return kernels.gray_of_images(channels, data)
 
 
-@arrow_udf(BinaryType())
+@image_kernel(BinaryType())
 def _encode_udf(data: pa.Array, height: pa.Array, width: pa.Array, channels: pa.Array) -> pa.Array:
     return kernels.encode_images(data, height, width, channels)
 
 
 @lru_cache(maxsize=None)
 def _featurize_udf(mode: str, height: int, width: int):
-    @arrow_udf(FEATURIZED_TYPE)
+    @image_kernel(FEATURIZED_TYPE)
     def featurize(blobs: pa.Array) -> pa.Array:
         return kernels.featurize_png(blobs, mode, height, width)
 
     return featurize
 
 
-@arrow_udf(ArrayType(DoubleType()))
+@image_kernel(ArrayType(DoubleType()))
 def _scale_udf(data: pa.Array) -> pa.Array:
     return kernels.scale_bytes(data)
 
@@ -258,7 +282,7 @@ def scale_pixels(data) -> Column:
 
 @lru_cache(maxsize=None)
 def _features_only_udf(mode: str, height: int, width: int):
-    @arrow_udf(ArrayType(DoubleType()))
+    @image_kernel(ArrayType(DoubleType()))
     def features(blobs: pa.Array) -> pa.Array:
         return kernels.featurize_png(blobs, mode, height, width, with_png=False).field("features")
 
@@ -275,8 +299,8 @@ def image_udf(fn, returns: str = "binary", shape: tuple[int, int, int] = (CHANNE
 
     ``fn`` receives a uint8 array of ``shape`` (planar: channels, height,
     width) per image, or with ``batched`` the stacked (n, *shape) array of
-    a whole Arrow batch, which lets vectorizable functions run once per
-    batch.  ``returns`` is ``binary`` (the result's bytes as uint8) or
+    up to ``SLICE`` images, which lets vectorizable functions run once for
+    all of them.  ``returns`` is ``binary`` (the result's bytes as uint8) or
     ``vector`` (the result flattened to doubles, as an ML vector).  Rows that
     are null or not of the declared size give null.
     """
@@ -285,7 +309,7 @@ def image_udf(fn, returns: str = "binary", shape: tuple[int, int, int] = (CHANNE
     size = int(np.prod(shape))
     rtype = BinaryType() if returns == "binary" else ArrayType(DoubleType())
 
-    @arrow_udf(rtype)
+    @image_kernel(rtype)
     def apply(planar: pa.Array) -> pa.Array:
         m, valid = kernels.fixed_matrix(planar, size)
         images = m.reshape(-1, *shape)

@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from tessera.functions import kernels
+from tessera.functions.images import image_kernel
 from tessera.operators.components import connected_components
 from tessera.session import work_dir
 
@@ -65,7 +65,7 @@ def _cells(spots: np.ndarray, tolerance: int, shape: int) -> tuple[np.ndarray, l
 def image_cells(tolerance: int):
     """Column function of ``height, width, gray``: struct of the own ``cell``, the cells in ``reach`` and block ``means``."""
 
-    @arrow_udf("struct<cell: long, reach: array<long>, means: array<int>>")
+    @image_kernel("struct<cell: long, reach: array<long>, means: array<int>>")
     def cells(height: pa.Array, width: pa.Array, gray: pa.Array) -> pa.Array:
         h, w = height.to_numpy(zero_copy_only=False), width.to_numpy(zero_copy_only=False)
         own, reach, means = np.zeros(len(gray), np.int64), [None] * len(gray), [None] * len(gray)
@@ -86,7 +86,7 @@ def image_cells(tolerance: int):
 def within(tolerance: int):
     """Column function of two gray images of equal size: whether no pixel differs by more than ``tolerance``."""
 
-    @arrow_udf("boolean")
+    @image_kernel("boolean")
     def near(a: pa.Array, b: pa.Array) -> pa.Array:
         found = [np.abs(np.frombuffer(x, np.uint8).astype(np.int16) - np.frombuffer(y, np.uint8)).max(initial=0) <= tolerance
                  for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]

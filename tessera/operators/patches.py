@@ -12,12 +12,11 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import arrow_udf
+
+from tessera.functions.images import SLICE, image_kernel
 
 SIDE, PATCH, STEP = 32, 8, 4
 _CORNERS = [(y, x) for y in range(0, SIDE - PATCH + 1, STEP) for x in range(0, SIDE - PATCH + 1, STEP)]
-#: Images whose patches are in memory at once.
-_SLICE = 500
 
 
 def patches_of(pixels: np.ndarray) -> np.ndarray:
@@ -37,8 +36,8 @@ def learn_patterns(images: DataFrame, count: int = 64, seed: int = 42) -> np.nda
     """Centroids of k-means over all patches of ``pixels``; no rows without images."""
     def cut(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, _SLICE):
-                part = patches_of(_matrix(batch.column(0).slice(at, _SLICE)))
+            for at in range(0, batch.num_rows, SLICE):
+                part = patches_of(_matrix(batch.column(0).slice(at, SLICE)))
                 rows = part.reshape(-1, PATCH * PATCH)
                 yield pa.record_batch({"patch": pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * PATCH * PATCH, pa.int32()), pa.array(rows.ravel()))})
 
@@ -50,16 +49,14 @@ def learn_patterns(images: DataFrame, count: int = 64, seed: int = 42) -> np.nda
 
 def pattern_counts(patterns: np.ndarray):
     """Column function of ``pixels``: how many patches of each quarter are nearest to each pattern."""
-    @arrow_udf("array<double>")
+    @image_kernel("array<double>")
     def counts(pixels: pa.Array) -> pa.Array:
         quarter = np.array([(y >= SIDE // 2) * 2 + (x >= SIDE // 2) for y, x in _CORNERS])
-        size, found = 4 * max(1, len(patterns)), []
-        for at in range(0, len(pixels), _SLICE):
-            part = patches_of(_matrix(pixels.slice(at, _SLICE)))
-            distance = (patterns**2).sum(axis=1) - 2 * part @ patterns.T
-            nearest = distance.argmin(axis=2) if len(patterns) else np.zeros(part.shape[:2], int)
-            place = np.arange(len(part))[:, None] * size + quarter * (size // 4) + nearest
-            found += np.bincount(place.ravel(), minlength=len(part) * size).reshape(-1, size).astype(float).tolist()
-        return pa.array(found, pa.list_(pa.float64()))
+        size, part = 4 * max(1, len(patterns)), patches_of(_matrix(pixels))
+        distance = (patterns**2).sum(axis=1) - 2 * part @ patterns.T
+        nearest = distance.argmin(axis=2) if len(patterns) else np.zeros(part.shape[:2], int)
+        place = np.arange(len(part))[:, None] * size + quarter * (size // 4) + nearest
+        found = np.bincount(place.ravel(), minlength=len(part) * size).astype(float)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * size, pa.int32()), pa.array(found))
 
     return counts

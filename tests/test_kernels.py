@@ -189,3 +189,16 @@ def test_label_above_64_bits_rejects_its_file():
 
     content = pickle.dumps({b"data": np.zeros((1, 3072), np.uint8), b"labels": [1 << 70]}, protocol=4)
     assert validate_batch(content)[:2] == ("rejected", "label_count")
+
+
+def test_image_functions_run_on_short_slices(spark):
+    """The pixels of a large Arrow batch are not worked on all at once."""
+    from pyspark.sql import functions as F
+
+    from tessera.functions.images import image_udf
+
+    count = image_udf(lambda stack: np.full((len(stack), 1), len(stack)), returns="vector", shape=(1, 1, 1), batched=True)
+    images = spark.range(1201).coalesce(1).select("id", F.unhex(F.lit("07")).alias("planar"))
+    rows = images.select("id", count("planar").alias("n")).collect()
+    assert [r.id for r in rows] == list(range(1201))
+    assert max(r.n[0] for r in rows) <= 500
