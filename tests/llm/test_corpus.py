@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import decontaminate, language, licenses, linechunks, mixing, neighbours, shinglejoin, spotsigs, tokens, toxicity, urllists
+from tessera.llm.words import shingle_set, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = [f"w{k}" for k in range(400)]
@@ -57,6 +58,14 @@ def test_shingle_groups_equal_brute_force(spark, texts, size, percent):
     assert got == {i: (len(sets[i]), c) for i, c in components(sets, percent).items()}
 
 
+def test_frequent_shingles_are_counted_over_all_documents(spark):
+    """Of 12,500 documents, five make a shingle frequent and four do not."""
+    text = F.when(F.col("id") % 2500 == 7, "found in five").when(F.col("id") % 3000 == 8, "only in four").otherwise(F.concat(F.lit("w"), "id"))
+    documents = spark.range(12_500).where("id != 12008").select(F.col("id").alias("doc_id"), text.alias("text")).unionByName(spark.createDataFrame([(12_500, "alone")], "doc_id long, text string"))
+    frequent = shinglejoin.Bands(80, shinglejoin.frequent_shingles(documents, 3))._frequent
+    assert [frequent(shingle_set(word_hashes([t])[0], 3)).tolist() for t in (b"found in five", b"only in four", b"w1")] == [[True], [False], [False]]
+
+
 def test_spotsig_groups_equal_brute_force(spark, texts):
     documents = table(spark, [(t or "").replace("w1", "the ") for t in texts])
     sets = {r.doc_id: set(r.s) for r in documents.select("doc_id", spotsigs.signatures(F.col("text")).alias("s")).collect()}
