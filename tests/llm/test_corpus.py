@@ -6,6 +6,7 @@ import zlib
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +158,19 @@ def test_token_files_round_trip(spark):
         start += len(ids)
 
 
+def test_known_words_are_encoded_once(monkeypatch):
+    text, _ = tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setattr(tokens, "_KNOWN", 5)
+    encoder, asked = tokens.WordEncoder(text), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: asked.extend(texts) or encode(texts))
+    first = encoder.encode(pa.array(["one two three", "two four"]))[0].tolist()
+    asked.clear()
+    assert encoder.encode(pa.array(["one two three", "two four"]))[0].tolist() == first and not asked
+    for words in ("five six one", "\x01 two", "one five", ""):
+        assert [encoder.encode(pa.array([words]))[0].tolist()] == encode([words])
+
+
 def test_repeated_passages_go_once(spark):
     passage = "\n".join(prose(k, 12) for k in range(70, 90))
     texts = [prose(1) + "\n" + passage + "\n" + prose(2), prose(3) + "\n" + passage + "\n" + prose(4), None, "", prose(5)]
