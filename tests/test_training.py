@@ -2,7 +2,7 @@ import collections
 import hashlib
 
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -120,6 +120,15 @@ def test_forest_test_predictions_and_class_metrics(spark, sf001, gray):
     assert sum(m.tp for m in metrics.values()) + sum(m.fn for m in metrics.values()) == len(preds)
 
 
+def test_one_vs_rest_sends_statistics_from_no_more_partitions_than_cores(spark, monkeypatch):
+    fit, seen = GBTClassifier.fit, []
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, data, params=None: seen.append(data.rdd.getNumPartitions()) or fit(self, data, params))
+    rows = [(Vectors.dense([k % 2, k]), float(k % 2)) for k in range(60)]
+    cores = spark.sparkContext.defaultParallelism
+    model = ml.gbt_one_vs_rest(1, 1, 42).fit(spark.createDataFrame(rows, ["features", "label_index"]).repartition(3 * cores))
+    assert len(model.models) == len(seen) == 2 and max(seen) <= cores
+
+
 def test_gbt_one_vs_rest_predicts_highest_margin(spark):
     import os
 
