@@ -8,6 +8,7 @@ import sys
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import alignment, centroids, decontaminate, kmergraph, words
@@ -113,6 +114,16 @@ def test_alignment_equals_brute_force(spark, tokenizer_files, common):
     assert got == dict(enumerate(want)) and want[8][0] == 0 < want[3][0]
 
 
+@pytest.mark.parametrize(("narrow", "size"), [(True, 4), (False, 8)])
+def test_packed_links_are_read_back(narrow, size):
+    ids = [(0, 0), (65_535, 1), (2, 65_535), (49_999, 31_999)] + [(70_000, 90_000)] * (not narrow)
+    pairs = np.array([a << 32 | b for a, b in ids], np.uint64)
+    packed = [alignment.pack_links(pairs[:1], narrow), b"", alignment.pack_links(pairs[1:], narrow)]
+    assert len(b"".join(packed)) == size * len(pairs)
+    batch = pa.record_batch({"links": pa.array(packed, pa.binary()), "n_links": [1, 0, len(pairs) - 1]})
+    assert alignment.unpack_links(batch).tolist() == pairs.tolist()
+
+
 def test_alignment_of_an_empty_table(spark, tokenizer_files):
     assert alignment.align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *tokenizer_files).collect() == []
 
